@@ -169,7 +169,7 @@ def histogram(df: DataFrame, col: str, edges: Sequence[float]) -> DataFrame:
     n = vals.agg(F.count(F.lit(1))).scalar()
     counts = vals.select(idx.alias("bin")).where("bin IS NOT NULL").groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     bins = df.sparkSession.createDataFrame(
-        [(i, edges[i], edges[i + 1]) for i in range(nb)], "bin int, bin_start double, bin_end double"
+        [(i, float(edges[i]), float(edges[i + 1])) for i in range(nb)], "bin int, bin_start double, bin_end double"
     )
     joined = F.broadcast(bins).join(counts, "bin", "left")
     cnt = F.coalesce(F.col("count"), F.lit(0)).cast("bigint")
