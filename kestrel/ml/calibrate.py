@@ -63,3 +63,37 @@ def predict_probability(score: Column | str, slope: float | Column, intercept: f
     """Calibrated probability of the positive class."""
     s = F.col(score) if isinstance(score, str) else score
     return 1.0 / (1.0 + F.exp(-(s * slope + intercept)))
+
+
+def calibrated_classifier(
+    df: DataFrame,
+    features: str,
+    label: str,
+    key: str,
+    iterations: int = 100,
+    seed: int = 42,
+    train_share: float = 0.6,
+    calibration_share: float = 0.2,
+    metric: str = "accuracy",
+) -> tuple[DataFrame, float]:
+    """Split by md5 bucket of ``key``, fit boosted trees on train, calibrate a sigmoid on
+    held-out calibration rows, pick the threshold (``metric``, lowest on ties) among
+    0, 0.05, ..., 1 on calibration rows and predict on test rows.
+
+    Returns the scored test rows (``probability``, ``prediction``) and the threshold.
+    """
+    from kestrel.ml.features import split_bucket
+    from kestrel.ml.metrics import apply_threshold, best_threshold, threshold_sweep, thresholds_grid
+
+    b = split_bucket(key, seed)
+    cut1, cut2 = int(train_share * 10_000), int((train_share + calibration_share) * 10_000)
+    role = F.when(b < cut1, "train").when(b < cut2, "calibration").otherwise("test")
+    rows = df.withColumn("role", role)
+    model = fit_boosted_trees(rows.where(F.col("role") == "train"), features, label, iterations=iterations, seed=seed)
+    scored = positive_score(model, rows.where(F.col("role") != "train"), out="score")
+    slope, intercept = calibrate_sigmoid(scored.where(F.col("role") == "calibration"), "score", label)
+    scored = scored.withColumn("probability", predict_probability("score", slope, intercept))
+    sweep = threshold_sweep(scored.where(F.col("role") == "calibration"), "probability", label, thresholds_grid(20))
+    threshold = float(best_threshold(sweep, metric).first()["threshold"])
+    test = scored.where(F.col("role") == "test").withColumn("prediction", apply_threshold("probability", threshold))
+    return test, threshold
