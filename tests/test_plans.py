@@ -30,10 +30,18 @@ def test_no_python_and_no_single_partition_window(spark, fn):
     plan = _plan(fn(spark, root))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     for line in plan.splitlines():
-        if re.search(r"\bWindow \[", line) and re.search(r"\], \[\], \[", line):
+        if re.search(r"windowspecdefinition\(([^,()]+ (ASC|DESC) NULLS|specifiedwindowframe)", line):
             raise AssertionError(f"unpartitioned window in {fn.__name__}: {line}")
 
 
+def test_check_detects_an_unpartitioned_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    plan = _plan(spark.range(5).withColumn("r", F.row_number().over(Window.orderBy("id"))))
+    assert re.search(r"windowspecdefinition\(([^,()]+ (ASC|DESC) NULLS|specifiedwindowframe)", plan)
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark):
     root = os.path.join(data_dir(), "sf0.001")
     plan = _plan(installs.country_lookup_join(spark, root))
