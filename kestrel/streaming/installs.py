@@ -6,8 +6,9 @@ Shared shape of every job:
 * event time is ``installed_at``; watermarks need an instant, so the zone-less value is
   converted through epoch microseconds (no session time zone involved) and converted
   back on output;
-* re-deliveries are dropped with ``dropDuplicatesWithinWatermark`` on ``install_id``,
-  whose state is bounded by the 7-day watermark;
+* windowed jobs drop re-deliveries with ``dropDuplicatesWithinWatermark`` on
+  ``install_id``, whose state is bounded by the 7-day watermark; ingestion keeps every
+  seen id, since it must never let a late re-delivery through;
 * results leave through ``foreachBatch``: every micro-batch overwrites its own
   ``batch=<id>`` folder, so a batch replayed after a failure replaces its earlier output
   instead of duplicating it, and the checkpoint makes a restart resume exactly where the
@@ -109,10 +110,14 @@ def ingest_installs(
     """Append de-duplicated installs to ``<out_dir>/installs``; rows without user or app go
     to ``<out_dir>/quarantine``. Returns the installs table as written so far.
 
+    A re-delivery is any row whose install_id was seen before, however late it arrives,
+    so the seen ids are kept as keyed state without a watermark (no row is ever dropped
+    as late). The state grows with the number of distinct ids and is spread over the
+    state-store partitions; on a cluster use the RocksDB state store provider.
     Restarting with the same ``out_dir`` resumes from the checkpoint: no row is lost and
     none is written twice.
     """
-    ded = deduplicated(read_install_stream(spark, source_dir)).drop("event_time")
+    ded = read_install_stream(spark, source_dir).dropDuplicates(["install_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
