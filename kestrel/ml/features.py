@@ -49,15 +49,16 @@ def hashed_term_counts(
 
 
 def hashing_tf(df: DataFrame, text: str, num_features: int = 200, sep: str = " ", out: str = "features") -> DataFrame:
-    """Sparse term-count vectors of ``num_features`` hashed (md5) buckets, one per row.
+    """Term-count vectors of ``num_features`` hashed (md5) buckets, one per row.
 
-    Built from native higher-order functions: tokens are bucketed per row and counted into
-    an array, which becomes an ML vector. No Python runs per row.
+    Each token's bucket is computed once; a single ``aggregate`` pass over the buckets adds
+    one to the matching slot of a zero array, which becomes an ML vector. No Python runs
+    per row and no shuffle is needed.
     """
     buckets = F.transform(tokens(text, sep), lambda t: md5_bucket(t, num_features))
-    counts = F.transform(
-        F.sequence(F.lit(0), F.lit(num_features - 1)),
-        lambda i: F.size(F.filter(buckets, lambda b: b == i)).cast("double"),
+    zero = F.array_repeat(F.lit(0.0), num_features)
+    counts = F.aggregate(
+        buckets, zero, lambda acc, b: F.transform(acc, lambda x, i: F.when(i == b, x + 1.0).otherwise(x))
     )
     return df.withColumn(out, array_to_vector(counts))
 

@@ -51,7 +51,8 @@ def initial_load(installs: DataFrame, target: str) -> None:
     dated = installs.withColumn("batch", F.date_format(F.to_date("received_at"), "yyyy-MM-dd"))
     first = dated.groupBy("install_id").agg(F.min("batch").alias("batch"))
     rows = dated.join(first, ["install_id", "batch"]).dropDuplicates(["install_id"])
-    rows.select(*INSTALL_COLUMNS, "batch").write.mode("errorifexists").partitionBy("batch").parquet(target)
+    # one file per batch day rather than one per task and day
+    rows.select(*INSTALL_COLUMNS, "batch").repartition("batch").write.mode("errorifexists").partitionBy("batch").parquet(target)
 
 
 def merge_installs_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
