@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.dates import micros_between, whole_seconds_between
 from kestrel.operators.reshape import pivot_table
+from kestrel.operators.sequences import ordered_sequence
 from kestrel.operators.similarity import item_similarity as _item_similarity
 from kestrel.operators.similarity import top_similar
 from kestrel.sources.tables import read_table
@@ -352,20 +353,24 @@ FROM d GROUP BY 1
 
 def user_install_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Each user's installs numbered in time order, with the previous and next app and the
-    whole seconds since the previous install."""
+    whole seconds since the previous install.
+
+    When one user has more installs than a task should sort, rows are range-partitioned on
+    (user, time, id) and numbered across many tasks (``operators.sequences``)."""
     ded = _unique_installs(spark, root).where(F.col("userid").isNotNull()).select(
         "userid", "install_id", "appid", "installed_at"
     )
-    w = Window.partitionBy("userid").orderBy("installed_at", "install_id")
-    prev_at = F.lag("installed_at").over(w)
-    return ded.select(
+    seq = ordered_sequence(
+        ded, ["userid"], [("installed_at", True), ("install_id", True)], ["appid", "installed_at"]
+    )
+    return seq.select(
         "userid",
         "install_id",
         "appid",
-        F.row_number().over(w).cast("int").alias("seq"),
-        F.lag("appid").over(w).alias("prev_appid"),
-        F.lead("appid").over(w).alias("next_appid"),
-        whole_seconds_between(prev_at, F.col("installed_at")).alias("seconds_since_prev"),
+        "seq",
+        "prev_appid",
+        "next_appid",
+        whole_seconds_between(F.col("prev_installed_at"), F.col("installed_at")).alias("seconds_since_prev"),
     )
 
 

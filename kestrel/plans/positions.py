@@ -2,8 +2,10 @@
 repeated-report checks and mean longitudes.
 
 Reports per vessel are skewed and arrive in no order, with exact repeats. The vessel
-order is timestamplast, then longitude, latitude and speed ascending with NULLs first;
-fills are windows partitioned by vessel with a growing ROWS frame (linear per vessel).
+order is timestamplast, then longitude, latitude and speed ascending with NULLs first.
+Fills check the size of the largest vessel first; when one vessel has more reports than a
+task should sort, the reports are range-partitioned on (vessel, order) and spread over
+many tasks (``operators.sequences``).
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.relational import except_all, frames_compare
-from kestrel.operators.windows import backward_fill, forward_fill
+from kestrel.operators.sequences import ordered_fill
 from kestrel.sources.tables import read_table
 
 ORDER = ["timestamplast", "longitude", "latitude", "speed"]
@@ -22,15 +24,12 @@ def _distinct_positions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "positions").distinct()
 
 
-def _order():
-    return [F.col(c).asc_nulls_first() for c in ORDER]
-
-
 def vessel_position_fill(spark: SparkSession, root: str) -> DataFrame:
     """Forward-fill longitude and latitude from each vessel's latest earlier report."""
     df = _distinct_positions(spark, root)
-    df = forward_fill(df, "longitude", "mmsi", _order(), out="longitude_filled")
-    df = forward_fill(df, "latitude", "mmsi", _order(), out="latitude_filled")
+    order = [(c, True) for c in ORDER]
+    df = ordered_fill(df, "longitude", ["mmsi"], order, out="longitude_filled")
+    df = ordered_fill(df, "latitude", ["mmsi"], order, out="latitude_filled")
     return df.select("mmsi", "timestamplast", "longitude", "latitude", "longitude_filled", "latitude_filled")
 
 
@@ -49,7 +48,7 @@ def vessel_position_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Backward-fill longitude from each vessel's next later report (a forward fill over
     the exactly reversed order)."""
     df = _distinct_positions(spark, root)
-    out = backward_fill(df, "longitude", "mmsi", [(c, True) for c in ORDER], out="longitude_bfill")
+    out = ordered_fill(df, "longitude", ["mmsi"], [(c, True) for c in ORDER], out="longitude_bfill", reverse=True)
     return out.select("mmsi", "timestamplast", "longitude", "longitude_bfill")
 
 

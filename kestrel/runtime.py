@@ -38,3 +38,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def pinned(df: DataFrame, name: str = "pinned") -> DataFrame:
+    """Write ``df`` once as a Parquet table below the checkpoint folder and read it back,
+    cutting its lineage.
+
+    Needed when a plan assigns rows to slices from ``spark_partition_id()`` after a range
+    shuffle and then reads that assignment from two branches: range bounds are sampled
+    from rows whose order after an earlier shuffle is not fixed, so re-running the shuffle
+    could put a row in a different slice. The written table lives on the shared storage
+    named by ``spark.checkpoint.dir``, so it survives lost executors.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

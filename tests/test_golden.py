@@ -267,3 +267,20 @@ def test_share_concat_maps_and_rename(spark):
     assert m.count() == 4
     assert rename_columns(df, {"a": "b", "b": "a"}).columns == ["id", "b", "a"]
     assert [r.id for r in head(df, 1, ["a"], False).collect()] == [2]
+
+
+def test_slice_based_sequences_match_keyed_windows(spark):
+    from kestrel.operators.sequences import fill_across_slices, ordered_fill, ordered_sequence, sequence_across_slices
+
+    rng = np.random.default_rng(9)
+    # one hot key holding most rows, plus small keys; values made up for the test
+    rows = [("hot" if i % 4 else f"k{i % 7}", int(rng.integers(0, 50)), i, None if rng.random() < 0.4 else float(i)) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, t long, id long, v double")
+    order = [("t", True), ("id", True)]
+    for reverse in (False, True):
+        a = fill_across_slices(df, "v", ["k"], order, "f", reverse=reverse, buckets=6).select("id", "f")
+        b = ordered_fill(df, "v", ["k"], order, "f", reverse=reverse).select("id", "f")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    a = sequence_across_slices(df, ["k"], order, ["v"], buckets=6).select("id", "seq", "prev_v", "next_v")
+    b = ordered_sequence(df, ["k"], order, ["v"]).select("id", "seq", "prev_v", "next_v")
+    assert a.count() == 600 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
