@@ -369,3 +369,21 @@ def calibrated_default_classifier(spark: SparkSession, root: str, iterations: in
     return report.select(
         "label", "precision", "recall", "f1", "support", threshold.alias("threshold"), "accuracy"
     )
+
+
+def default_rate_by_age_class(spark: SparkSession, root: str) -> DataFrame:
+    """Per age class as stored (NULL is its own group): applicants, defaults and the
+    default rate, for a first look at how risk varies with age."""
+    df = _credit(spark, root)
+    return df.groupBy("age_class").agg(
+        F.count(F.lit(1)).cast("bigint").alias("applicants"),
+        F.count(F.when(F.col("defaulted") == 1, 1)).cast("bigint").alias("defaults"),
+        F.avg((F.col("defaulted") == 1).cast("double")).alias("default_rate"),
+    )
+
+
+DEFAULT_RATE_BY_AGE_CLASS_SQL = """
+SELECT age_class, CAST(count(*) AS BIGINT) AS applicants, CAST(count(*) FILTER (WHERE defaulted = 1) AS BIGINT) AS defaults,
+       avg(CASE WHEN defaulted = 1 THEN 1.0 ELSE 0.0 END) AS default_rate
+FROM credit GROUP BY age_class
+"""

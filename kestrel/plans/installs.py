@@ -382,3 +382,31 @@ SELECT userid, install_id, appid,
        CAST(floor((epoch_us(installed_at) - epoch_us(lag(installed_at) OVER w)) / 1000000) AS BIGINT) AS seconds_since_prev
 FROM d WINDOW w AS (PARTITION BY userid ORDER BY installed_at, install_id)
 """
+
+
+def app_category_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct installs and installing users per month and catalogue category (NULL for
+    apps missing from the catalogue or without a category), with each category's share of
+    the month's installs.
+
+    Installs are first reduced to one row per install; the catalogue lookup happens on
+    the de-duplicated rows and the month totals are a window over the small aggregate."""
+    ins = _unique_installs(spark, root).select(
+        "install_id", "userid", "appid", F.trunc(F.to_date("installed_at"), "month").alias("month")
+    )
+    apps = read_table(spark, root, "apps").select("appid", "category")
+    per = ins.join(apps, "appid", "left").groupBy("month", "category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("installs"), F.count_distinct("userid").cast("bigint").alias("users")
+    )
+    month_total = F.sum("installs").over(Window.partitionBy("month"))
+    return per.withColumn("share", F.col("installs") / month_total)
+
+
+APP_CATEGORY_MONTHLY_SQL = """
+WITH i AS (SELECT DISTINCT install_id, userid, appid, CAST(date_trunc('month', installed_at) AS DATE) AS month FROM installs),
+c AS (SELECT i.month, a.category, count(*) AS installs, count(DISTINCT i.userid) AS users
+      FROM i LEFT JOIN apps a ON a.appid = i.appid GROUP BY i.month, a.category)
+SELECT month, category, CAST(installs AS BIGINT) AS installs, CAST(users AS BIGINT) AS users,
+       installs / sum(installs) OVER (PARTITION BY month) AS share
+FROM c
+"""
