@@ -32,10 +32,12 @@ def _unique_recalls(spark: SparkSession, root: str) -> DataFrame:
 def recall_report_cleanup(spark: SparkSession, root: str) -> DataFrame:
     """Reports with full address parts, one per recall number, in the report-date window,
     newest first, with short column names."""
-    df = drop_null(read_table(spark, root, "recalls"), ["postal_code", "city", "country", "address_1"])
-    df = drop_duplicates(df, "recall_number")
+    # rows equal in recall_number are copies, so filtering before the de-duplication is
+    # equivalent and lets both filters reach the Parquet scan
     lo, hi = REPORT_WINDOW
+    df = drop_null(read_table(spark, root, "recalls"), ["postal_code", "city", "country", "address_1"])
     df = df.where(F.col("report_date").between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")))
+    df = drop_duplicates(df, "recall_number")
     out = df.select(
         F.col("recall_number").alias("id"),
         "report_date",

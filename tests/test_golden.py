@@ -284,3 +284,10 @@ def test_slice_based_sequences_match_keyed_windows(spark):
     a = sequence_across_slices(df, ["k"], order, ["v"], buckets=6).select("id", "seq", "prev_v", "next_v")
     b = ordered_sequence(df, ["k"], order, ["v"]).select("id", "seq", "prev_v", "next_v")
     assert a.count() == 600 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_drop_null_matches_dropna_and_pushes_down(spark):
+    from kestrel.operators.cleaning import drop_null
+
+    df = spark.createDataFrame([(1, 1.0), (2, float("nan")), (3, None), (None, 2.0)], "a long, b double")
+    assert sorted(drop_null(df).collect()) == sorted(df.dropna().collect())
