@@ -11,8 +11,11 @@ from kestrel.operators.timeseries import pad_dates, time_since_event
 from kestrel.sources.tables import read_table
 
 
-def _distinct_activity(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "activity").distinct()
+def _distinct_activity(spark: SparkSession, root: str, cols: list[str] | None = None) -> DataFrame:
+    """Activity with exact repeats collapsed. Rows equal in (user_id, date) are copies, so
+    projecting the needed columns first gives the same rows and a narrower scan."""
+    df = read_table(spark, root, "activity")
+    return (df.select(*cols) if cols else df).distinct()
 
 
 def activity_padding(spark: SparkSession, root: str) -> DataFrame:
@@ -37,7 +40,7 @@ FROM g LEFT JOIN d ON d.user_id = g.user_id AND d.date = g.date
 
 def days_since_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Days since the user's previous purchase day, as a number and a text label."""
-    df = _distinct_activity(spark, root).select("user_id", "date", "purchase")
+    df = _distinct_activity(spark, root, ["user_id", "date", "purchase"])
     out = time_since_event(df, "date", F.col("purchase") == 1, "user_id", out="days_since", label="label")
     return out.select("user_id", "date", "purchase", F.col("days_since").cast("int"), "label")
 
@@ -54,7 +57,7 @@ FROM p
 
 def user_activity_running_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running and total sessions, mean minutes and a seven-row rolling sum of minutes."""
-    df = _distinct_activity(spark, root)
+    df = _distinct_activity(spark, root, ["user_id", "date", "sessions", "minutes"])
     w = Window.partitionBy("user_id").orderBy("date")
     w_all = Window.partitionBy("user_id")
     return df.select(
