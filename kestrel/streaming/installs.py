@@ -66,25 +66,37 @@ def _run(
     output_mode: str = "append",
     available_now: bool = True,
     max_batches: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Run a streaming query into ``sink``; with ``available_now`` process everything
-    present and stop, otherwise stop after ``max_batches`` micro-batches."""
-    writer = query_df.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
-    if available_now:
-        writer.trigger(availableNow=True).start().awaitTermination()
-        return
-    query = writer.trigger(processingTime="0 seconds").start()
+    present and stop, otherwise stop after ``max_batches`` micro-batches.
+
+    ``state_partitions`` sizes the state store of a new query: Spark takes the number of
+    state partitions from ``spark.sql.shuffle.partitions`` at the first start and keeps it
+    in the checkpoint for every restart, so it is set only while the query runs.
+    """
+    spark = query_df.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
-        while True:
-            query.awaitTermination(1)
-            progress = query.recentProgress
-            done = [p for p in progress if p.get("numInputRows", 0) > 0]
-            if max_batches is not None and len(done) >= max_batches:
-                break
-            if query.exception() is not None:
-                raise query.exception()
+        writer = query_df.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+        if available_now:
+            writer.trigger(availableNow=True).start().awaitTermination()
+            return
+        query = writer.trigger(processingTime="0 seconds").start()
+        try:
+            while True:
+                query.awaitTermination(1)
+                done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
+                if max_batches is not None and len(done) >= max_batches:
+                    break
+                if query.exception() is not None:
+                    raise query.exception()
+        finally:
+            query.stop()
     finally:
-        query.stop()
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _batch_writer(target: str, columns: Sequence[str] | None = None) -> Callable[[DataFrame, int], None]:
@@ -105,7 +117,8 @@ def _latest_per_key(spark: SparkSession, changelog: str, keys: Sequence[str], sc
 # --- ingest -------------------------------------------------------------------------------
 
 def ingest_installs(
-    spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True, max_batches: int | None = None
+    spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True, max_batches: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append de-duplicated installs to ``<out_dir>/installs``; rows without user or app go
     to ``<out_dir>/quarantine``. Returns the installs table as written so far.
@@ -128,7 +141,7 @@ def ingest_installs(
         finally:
             batch.unpersist()
 
-    _run(ded, sink, f"{out_dir}/_checkpoint", "append", available_now, max_batches)
+    _run(ded, sink, f"{out_dir}/_checkpoint", "append", available_now, max_batches, state_partitions)
     return read_ingested(spark, out_dir)
 
 
@@ -142,7 +155,8 @@ HOURLY_SCHEMA = "appid string, window_start timestamp, window_end timestamp, use
 
 
 def hourly_app_installs(
-    spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True, max_batches: int | None = None
+    spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True, max_batches: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Installs and installing users per app and hour of event time.
 
@@ -154,7 +168,7 @@ def hourly_app_installs(
     flat = counts.select(
         "appid", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "userid", "n"
     )
-    _run(flat, _batch_writer(f"{out_dir}/changes"), f"{out_dir}/_checkpoint", "update", available_now, max_batches)
+    _run(flat, _batch_writer(f"{out_dir}/changes"), f"{out_dir}/_checkpoint", "update", available_now, max_batches, state_partitions)
     return read_hourly(spark, out_dir)
 
 
@@ -175,7 +189,8 @@ SLIDING_SCHEMA = "platform string, window_start timestamp, window_end timestamp,
 
 
 def sliding_platform_counts(
-    spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True, max_batches: int | None = None
+    spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True, max_batches: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Installs per platform over one-day windows sliding every six hours (windows start at
     multiples of 6 hours from the epoch)."""
@@ -186,7 +201,7 @@ def sliding_platform_counts(
     flat = counts.select(
         "platform", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "installs"
     )
-    _run(flat, _batch_writer(f"{out_dir}/changes"), f"{out_dir}/_checkpoint", "update", available_now, max_batches)
+    _run(flat, _batch_writer(f"{out_dir}/changes"), f"{out_dir}/_checkpoint", "update", available_now, max_batches, state_partitions)
     return read_sliding(spark, out_dir)
 
 
@@ -204,7 +219,8 @@ TOTALS_SCHEMA = "appid string, userid string, n long, first_at timestamp, last_a
 
 
 def app_running_totals(
-    spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True, max_batches: int | None = None
+    spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True, max_batches: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Per-app installs, distinct users and first and last install time since the stream
     began. State holds one row per (app, user), which is what an exact distinct-user
@@ -213,7 +229,7 @@ def app_running_totals(
     per_user = ded.groupBy("appid", "userid").agg(
         F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at")
     )
-    _run(per_user, _batch_writer(f"{out_dir}/changes"), f"{out_dir}/_checkpoint", "update", available_now, max_batches)
+    _run(per_user, _batch_writer(f"{out_dir}/changes"), f"{out_dir}/_checkpoint", "update", available_now, max_batches, state_partitions)
     return read_totals(spark, out_dir)
 
 

@@ -86,7 +86,7 @@ def make_sessionizer(gap_minutes: int = GAP_MINUTES):
 
 def user_sessions(
     spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True, max_batches: int | None = None,
-    gap_minutes: int = GAP_MINUTES,
+    gap_minutes: int = GAP_MINUTES, state_partitions: int | None = None,
 ) -> DataFrame:
     """Sessions of each user's installs with a ``gap_minutes`` inactivity gap."""
     ded = deduplicated(read_install_stream(spark, source_dir)).where(F.col("userid").isNotNull())
@@ -96,7 +96,7 @@ def user_sessions(
     sessions = events.groupBy("userid").applyInPandasWithState(
         make_sessionizer(gap_minutes), SESSION_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
     )
-    _run(sessions, _batch_writer(f"{out_dir}/changes"), f"{out_dir}/_checkpoint", "update", available_now, max_batches)
+    _run(sessions, _batch_writer(f"{out_dir}/changes"), f"{out_dir}/_checkpoint", "update", available_now, max_batches, state_partitions)
     return read_sessions(spark, out_dir, gap_minutes)
 
 
