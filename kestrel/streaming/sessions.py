@@ -84,18 +84,83 @@ def make_sessionizer(gap_minutes: int = GAP_MINUTES):
     return sessionize
 
 
+def make_bucket_sessionizer(gap_minutes: int = GAP_MINUTES):
+    """State function keyed by a hash bucket of users: one call merges the new installs of
+    every user in the bucket into that user's open sessions, evicts sessions the
+    watermark has closed and emits the sessions that changed. Calls per micro-batch are
+    bounded by the number of buckets instead of the number of active users.
+    Self-contained so it ships to Python workers by value."""
+    gap_us = gap_minutes * 60 * 1_000_000
+
+    def merge(sessions: list[list]) -> list[list]:
+        sessions.sort(key=lambda s: (s[0], s[1]))
+        out: list[list] = []
+        for s in sessions:
+            if out and s[0] < out[-1][1] + gap_us:
+                cur = out[-1]
+                cur[1] = max(cur[1], s[1])
+                cur[2] += s[2]
+                cur[3] = sorted(set(cur[3]) | set(s[3]))
+                cur[4] = cur[4] or s[4]
+            else:
+                out.append([s[0], s[1], s[2], list(s[3]), s[4]])
+        return out
+
+    def sessionize(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        import json
+
+        import pandas as pd
+
+        watermark_us = max(0, state.getCurrentWatermarkMs()) * 1000
+        users = json.loads(state.get[0]) if state.exists else {}
+        changed = []
+        if not state.hasTimedOut:
+            new: dict[str, list] = {}
+            for pdf in batches:
+                for u, t, app in zip(pdf["userid"].tolist(), pdf["t_us"].tolist(), pdf["appid"].tolist()):
+                    new.setdefault(u, []).append([int(t), int(t), 1, [app] if isinstance(app, str) else [], True])
+            for u, items in new.items():
+                merged = merge([[x[0], x[1], x[2], x[3], False] for x in users.get(u, [])] + items)
+                users[u] = [[x[0], x[1], x[2], x[3]] for x in merged]
+                changed += [(u, x[0], x[1], x[2], len(x[3])) for x in merged if x[4]]
+        # a session is closed once the watermark passes its end; no later install can join it
+        users = {u: [x for x in ss if x[1] + gap_us > watermark_us] for u, ss in users.items()}
+        users = {u: ss for u, ss in users.items() if ss}
+        if users:
+            state.update((json.dumps(users),))
+            next_end_ms = (min(x[1] for ss in users.values() for x in ss) + gap_us) // 1000
+            state.setTimeoutTimestamp(max(next_end_ms, watermark_us // 1000 + 1))
+        else:
+            state.remove()
+        if changed:
+            yield pd.DataFrame(changed, columns=["userid", "start_us", "last_us", "n_installs", "n_apps"])
+
+    return sessionize
+
+
 def user_sessions(
     spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True, max_batches: int | None = None,
-    gap_minutes: int = GAP_MINUTES, state_partitions: int | None = None,
+    gap_minutes: int = GAP_MINUTES, state_partitions: int | None = None, user_buckets: int | None = 1024,
 ) -> DataFrame:
-    """Sessions of each user's installs with a ``gap_minutes`` inactivity gap."""
+    """Sessions of each user's installs with a ``gap_minutes`` inactivity gap.
+
+    ``user_buckets`` keys the state by ``xxhash64(userid) % user_buckets`` so one Python
+    call serves many users (like the state partitions, it is fixed at the first start of
+    the query); ``None`` keys the state by user.
+    """
     ded = deduplicated(read_install_stream(spark, source_dir)).where(F.col("userid").isNotNull())
     events = ded.select(
         "userid", "appid", "event_time", F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), F.col("installed_at")).alias("t_us")
     )
-    sessions = events.groupBy("userid").applyInPandasWithState(
-        make_sessionizer(gap_minutes), SESSION_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
+    if user_buckets:
+        keyed = events.withColumn("_bucket", F.pmod(F.xxhash64("userid"), F.lit(user_buckets)))
+        sessions = keyed.groupBy("_bucket").applyInPandasWithState(
+            make_bucket_sessionizer(gap_minutes), SESSION_SCHEMA, "users string", "update", GroupStateTimeout.EventTimeTimeout
+        )
+    else:
+        sessions = events.groupBy("userid").applyInPandasWithState(
+            make_sessionizer(gap_minutes), SESSION_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+        )
     _run(sessions, _batch_writer(f"{out_dir}/changes"), f"{out_dir}/_checkpoint", "update", available_now, max_batches, state_partitions)
     return read_sessions(spark, out_dir, gap_minutes)
 
