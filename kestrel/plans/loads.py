@@ -1,9 +1,8 @@
 """Batch loads keyed by install_id: daily merges that never create duplicates.
 
-A merge inserts the rows of a batch whose key is not yet in the target and leaves
-existing keys alone. Each batch writes only its own ``batch=<id>`` folder and compares
-against the other folders, so running a batch again rewrites the same rows: a rerun is
-a no-op, and overlapping batches never duplicate a key.
+A merge appends the rows of a batch whose key is not yet in the target and leaves
+existing keys alone. Nothing is deleted or overwritten: running a batch again finds all
+its keys present and appends nothing, and overlapping batches never duplicate a key.
 """
 
 from __future__ import annotations
@@ -35,13 +34,12 @@ def _has_rows(spark: SparkSession, target: str) -> bool:
 
 
 def merge_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: str, key: str = "install_id") -> None:
-    """Insert the rows of ``batch`` whose ``key`` is absent from the other batches of
-    ``target``; existing keys are left as they are."""
+    """Append to ``target/batch=<batch_id>`` the rows of ``batch`` whose ``key`` is not yet
+    anywhere in ``target``; existing keys are left as they are."""
     rows = batch.dropDuplicates([key])
     if _has_rows(spark, target):
-        others = _target_rows(spark, target).where(F.col("batch") != F.lit(batch_id)).select(key)
-        rows = rows.join(others, key, "left_anti")
-    rows.select(*INSTALL_COLUMNS).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        rows = rows.join(_target_rows(spark, target).select(key), key, "left_anti")
+    rows.select(*INSTALL_COLUMNS).write.mode("append").parquet(f"{target}/batch={batch_id}")
 
 
 def initial_load(installs: DataFrame, target: str) -> None:

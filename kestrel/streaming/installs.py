@@ -9,12 +9,13 @@ Shared shape of every job:
 * windowed jobs drop re-deliveries with ``dropDuplicatesWithinWatermark`` on
   ``install_id``, whose state is bounded by the 7-day watermark; ingestion keeps every
   seen id, since it must never let a late re-delivery through;
-* results leave through ``foreachBatch``: every micro-batch overwrites its own
-  ``batch=<id>`` folder, so a batch replayed after a failure replaces its earlier output
-  instead of duplicating it, and the checkpoint makes a restart resume exactly where the
-  last committed batch ended;
-* aggregations run in update mode, so each batch writes the current value of every key
-  it changed; the final table keeps, per key, the row from the latest batch.
+* nothing already written is deleted or overwritten: ingestion uses Spark's file sink,
+  whose commit log makes each micro-batch's files visible exactly once; aggregations run
+  in update mode and append the current value of every key a batch changed, tagged with
+  the batch id, to a changelog. A batch replayed after a failure appends identical rows
+  again, and the final table keeps, per key, one row from the latest batch, so replays
+  never change the result; the checkpoint makes a restart resume where the last
+  committed batch ended.
 """
 
 from __future__ import annotations
@@ -81,35 +82,41 @@ def _run(
         spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
         writer = query_df.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
-        if available_now:
-            writer.trigger(availableNow=True).start().awaitTermination()
-            return
-        query = writer.trigger(processingTime="0 seconds").start()
-        try:
-            while True:
-                query.awaitTermination(1)
-                done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-                if max_batches is not None and len(done) >= max_batches:
-                    break
-                if query.exception() is not None:
-                    raise query.exception()
-        finally:
-            query.stop()
+        _await(writer, available_now, max_batches)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
+def _await(writer, available_now: bool, max_batches: int | None) -> None:
+    """Start ``writer``; with ``available_now`` process everything present and stop,
+    otherwise stop after ``max_batches`` micro-batches with input."""
+    if available_now:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return
+    query = writer.trigger(processingTime="0 seconds").start()
+    try:
+        while True:
+            query.awaitTermination(1)
+            done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
+            if max_batches is not None and len(done) >= max_batches:
+                break
+            if query.exception() is not None:
+                raise query.exception()
+    finally:
+        query.stop()
+
+
 def _batch_writer(target: str, columns: Sequence[str] | None = None) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(*columns) if columns else batch
-        out.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        out.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(target)
 
     return write
 
 
 def _latest_per_key(spark: SparkSession, changelog: str, keys: Sequence[str], schema: str) -> DataFrame:
     """Per key, the row written by the latest batch."""
-    rows = spark.read.schema(schema + ", _batch long").parquet(changelog).drop("batch")
+    rows = spark.read.schema(schema + ", _batch long").parquet(changelog)
     w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_batch")
 
@@ -120,8 +127,8 @@ def ingest_installs(
     spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True, max_batches: int | None = None,
     state_partitions: int | None = None,
 ) -> DataFrame:
-    """Append de-duplicated installs to ``<out_dir>/installs``; rows without user or app go
-    to ``<out_dir>/quarantine``. Returns the installs table as written so far.
+    """Append de-duplicated installs to ``<out_dir>/events`` (partition ``kind=installs``);
+    rows without user or app go to ``kind=quarantine``. Returns the installs as written.
 
     A re-delivery is any row whose install_id was seen before, however late it arrives,
     so the seen ids are kept as keyed state without a watermark (no row is ever dropped
@@ -131,22 +138,30 @@ def ingest_installs(
     none is written twice.
     """
     ded = read_install_stream(spark, source_dir).dropDuplicates(["install_id"])
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            good, bad = split_by(batch, F.col("userid").isNotNull() & F.col("appid").isNotNull())
-            good.select(*INSTALL_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/installs/batch={batch_id}")
-            bad.select(*INSTALL_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-        finally:
-            batch.unpersist()
-
-    _run(ded, sink, f"{out_dir}/_checkpoint", "append", available_now, max_batches, state_partitions)
+    kind = F.when(F.col("userid").isNotNull() & F.col("appid").isNotNull(), "installs").otherwise("quarantine")
+    spark_conf = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        writer = (
+            ded.select(*INSTALL_COLUMNS, kind.alias("kind"))
+            .writeStream.format("parquet")
+            .partitionBy("kind")
+            .option("path", f"{out_dir}/events")
+            .option("checkpointLocation", f"{out_dir}/_checkpoint")
+            .outputMode("append")
+        )
+        _await(writer, available_now, max_batches)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", spark_conf)
     return read_ingested(spark, out_dir)
 
 
-def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["installs"]).parquet(f"{out_dir}/installs").select(*INSTALL_COLUMNS)
+def read_ingested(spark: SparkSession, out_dir: str, kind: str = "installs") -> DataFrame:
+    """The ingested installs (or, with ``kind='quarantine'``, the set-aside rows); only
+    files committed by the sink are read."""
+    events = spark.read.schema(SCHEMAS["installs"] + ", kind string").parquet(f"{out_dir}/events")
+    return events.where(F.col("kind") == kind).select(*INSTALL_COLUMNS)
 
 
 # --- hourly installs and users per app ----------------------------------------------------

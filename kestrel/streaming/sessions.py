@@ -169,7 +169,7 @@ def read_sessions(spark: SparkSession, out_dir: str, gap_minutes: int = GAP_MINU
     """Final sessions from the changelog: a session version is superseded when an
     earlier-starting (or same-start, later-batch) version of the same user reaches at
     least as far, since sessions only grow and distinct final sessions never overlap."""
-    rows = spark.read.schema(SESSION_SCHEMA + ", _batch long").parquet(f"{out_dir}/changes").drop("batch")
+    rows = spark.read.schema(SESSION_SCHEMA + ", _batch long").parquet(f"{out_dir}/changes")
     w = Window.partitionBy("userid").orderBy(
         F.col("start_us").asc(), F.col("last_us").desc(), F.col("_batch").desc()
     ).rowsBetween(Window.unboundedPreceding, -1)
