@@ -4,8 +4,6 @@ recall_number keeps the data intact."""
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,8 @@ from kestrel.functions.predicates import (
 from kestrel.operators.cleaning import drop_duplicates, drop_null
 from kestrel.sources.tables import read_table
 
-REPORT_WINDOW = (datetime.datetime(2013, 1, 1, 0, 0, 0), datetime.datetime(2015, 1, 11, 0, 0, 0))
+# Report-date window, both ends included, as zone-less timestamps.
+REPORT_WINDOW = ("2013-01-01 00:00:00", "2015-01-11 00:00:00")
 
 
 def _unique_recalls(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +35,9 @@ def recall_report_cleanup(spark: SparkSession, root: str) -> DataFrame:
     # equivalent and lets both filters reach the Parquet scan
     lo, hi = REPORT_WINDOW
     df = drop_null(read_table(spark, root, "recalls"), ["postal_code", "city", "country", "address_1"])
-    df = df.where(F.col("report_date").between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")))
+    df = df.where(
+        F.col("report_date").between(F.expr(f"TIMESTAMP_NTZ '{lo}'"), F.expr(f"TIMESTAMP_NTZ '{hi}'"))
+    )
     df = drop_duplicates(df, "recall_number")
     out = df.select(
         F.col("recall_number").alias("id"),
