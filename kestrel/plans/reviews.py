@@ -50,3 +50,27 @@ SELECT DISTINCT marketplace, star_rating,
        CASE star_rating WHEN 1 THEN 'Poor' WHEN 2 THEN 'Fair' WHEN 3 THEN 'Average' WHEN 4 THEN 'Good' ELSE 'Excellent' END AS rating_description
 FROM reviews
 """
+
+
+def review_marketplace_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per marketplace, normalised (trimmed, upper-cased, so 'us' and 'US' and 'de ' and
+    'DE' meet): reviews, products reviewed, mean valid (1 to 5) rating and the share of
+    reviews with an invalid or missing rating."""
+    r = read_table(spark, root, "reviews")
+    market = F.upper(F.trim(F.col("marketplace")))
+    valid = F.col("star_rating").between(1, 5)
+    return r.groupBy(market.alias("marketplace")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_reviews"),
+        F.count_distinct("product_id").cast("bigint").alias("n_products"),
+        F.avg(F.when(valid, F.col("star_rating"))).alias("mean_stars"),
+        F.avg(F.when(valid, 0.0).otherwise(1.0)).alias("invalid_share"),
+    )
+
+
+REVIEW_MARKETPLACE_SUMMARY_SQL = """
+SELECT upper(trim(marketplace)) AS marketplace, CAST(count(*) AS BIGINT) AS n_reviews,
+       CAST(count(DISTINCT product_id) AS BIGINT) AS n_products,
+       avg(star_rating) FILTER (WHERE star_rating BETWEEN 1 AND 5) AS mean_stars,
+       avg(CASE WHEN star_rating BETWEEN 1 AND 5 THEN 0.0 ELSE 1.0 END) AS invalid_share
+FROM reviews GROUP BY 1
+"""
