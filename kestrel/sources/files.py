@@ -90,7 +90,7 @@ def read_text(spark: SparkSession, path: str | list[str], with_source: bool = Fa
 def read_points(
     spark: SparkSession, path: str | list[str], columns: Sequence[str] = ("x", "y"), sep: str = "\t"
 ) -> DataFrame:
-    """Separated integer columns; malformed fields become NULL (use ``parse_point_lines``
-    from ``kestrel.plans.points`` to quarantine bad lines instead)."""
+    """Separated integer columns; malformed fields become NULL and empty lines are skipped
+    (use ``parse_points`` from ``kestrel.plans.points`` to quarantine bad lines instead)."""
     schema = ", ".join(f"`{c}` bigint" for c in columns)
     return spark.read.schema(schema).option("sep", sep).option("mode", "PERMISSIVE").csv(path)
