@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.relational import except_all, frames_compare
-from kestrel.operators.sequences import ordered_fill
+from kestrel.operators.sequences import ordered_fill, ordered_sequence
 from kestrel.sources.tables import read_table
 
 ORDER = ["timestamplast", "longitude", "latitude", "speed"]
@@ -143,3 +143,40 @@ b AS (SELECT DISTINCT * FROM positions EXCEPT ALL SELECT * FROM positions)
 SELECT CAST((SELECT count(*) FROM a) AS BIGINT) AS only_left, CAST((SELECT count(*) FROM b) AS BIGINT) AS only_right,
        (SELECT count(*) FROM a) = 0 AND (SELECT count(*) FROM b) = 0 AS equal
 """
+
+
+GAP_HOURS = 6
+
+
+def vessel_report_gaps(spark: SparkSession, root: str, gap_hours: float = GAP_HOURS) -> DataFrame:
+    """Coverage gaps: every pair of consecutive reports of a vessel (in the vessel order)
+    more than ``gap_hours`` apart, with the positions on both sides of the gap.
+
+    The previous report comes from the ordered-sequence operator, which spreads a vessel
+    with a very large share of reports over many tasks."""
+    df = _distinct_positions(spark, root).select("mmsi", "timestamplast", "longitude", "latitude", "speed")
+    seq = ordered_sequence(df, ["mmsi"], [(c, True) for c in ORDER], ["timestamplast", "longitude", "latitude"])
+    gap_s = F.timestamp_diff("MICROSECOND", F.col("prev_timestamplast"), F.col("timestamplast")) / F.lit(1_000_000.0)
+    gaps = seq.where(F.col("prev_timestamplast").isNotNull()).withColumn("gap_seconds", gap_s)
+    return gaps.where(F.col("gap_seconds") > gap_hours * 3600).select(
+        "mmsi",
+        F.col("prev_timestamplast").alias("gap_start"),
+        F.col("timestamplast").alias("gap_end"),
+        (F.col("gap_seconds") / 3600.0).alias("gap_hours"),
+        F.col("prev_longitude").alias("longitude_before"),
+        F.col("prev_latitude").alias("latitude_before"),
+        F.col("longitude").alias("longitude_after"),
+        F.col("latitude").alias("latitude_after"),
+    )
+
+
+VESSEL_REPORT_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM positions),
+s AS (SELECT mmsi, timestamplast, longitude, latitude,
+             lag(timestamplast) OVER w AS pt, lag(longitude) OVER w AS plon, lag(latitude) OVER w AS plat
+      FROM d WINDOW w AS (PARTITION BY mmsi ORDER BY timestamplast ASC NULLS FIRST, longitude ASC NULLS FIRST,
+                          latitude ASC NULLS FIRST, speed ASC NULLS FIRST))
+SELECT mmsi, pt AS gap_start, timestamplast AS gap_end, (epoch_us(timestamplast) - epoch_us(pt)) / 3600000000.0 AS gap_hours,
+       plon AS longitude_before, plat AS latitude_before, longitude AS longitude_after, latitude AS latitude_after
+FROM s WHERE pt IS NOT NULL AND (epoch_us(timestamplast) - epoch_us(pt)) / 1000000.0 > 6 * 3600
+"""
