@@ -73,6 +73,8 @@ def average_rank_pct(df: DataFrame, col: str, keys: Keys, out: str = "pct") -> D
     """Average rank of ties divided by the number of non-NULL values (pandas
     ``rank(pct=True)``); NULL for a NULL value. 10, 20, 20, 40 give 0.25, 0.625, 0.625, 1."""
     ks = _keys(keys)
+    if not ks:
+        raise ValueError("keyed windows need keys; use ordering.global_ranks (average_rank / n) for a whole table")
     n = F.count(col).over(Window.partitionBy(*ks))
     r = F.rank().over(Window.partitionBy(*ks).orderBy(F.col(col).asc_nulls_last()))
     ties = F.count(F.lit(1)).over(Window.partitionBy(*ks, col))
