@@ -23,6 +23,8 @@ def _plan(df) -> str:
         installs.item_similarity, installs.daily_app_installs, installs.user_install_sequence,
         prices.price_window_metrics, positions.vessel_position_fill, activity.activity_padding,
         credit.credit_profile_report, credit.credit_amount_density,
+        installs.similar_apps_top10, installs.app_category_monthly, positions.vessel_report_gaps,
+        prices.price_yearly_summary,
     ],
 )
 def test_no_python_and_no_single_partition_window(spark, fn):
