@@ -3,12 +3,13 @@
 Texts with equal sets are one node. Two sets of similarity 0.75 or more share one of the
 first quarter of their shingles in any common order, so sets meet in one tile per such
 shingle; frequent shingles come last in that order, which keeps tiles small. Within a tile
-only sets of compatible sizes meet, a 1,024-bit signature bounds their overlap from above,
+only sets of compatible sizes meet, bit signatures bound their overlap from above,
 and sorted-array intersection decides what is left.
 
-First each set is compared with the set it shares most tiles with. That links nearly all
-members of a large group at once; then only sets of different groups are still compared, so
-a group of any size never turns into all its pairs.
+First each set is compared with the set that leads most of its tiles. That links nearly all
+members of a large group at once. Those left over try one more set per tile, and then only
+sets of different groups are still compared, so a group of any size never turns into all its
+pairs.
 """
 
 from __future__ import annotations
@@ -26,13 +27,15 @@ from kestrel.runtime import pinned
 from kestrel.sources.tables import read_table
 
 SHINGLE = 5
-#: Signature bits; a set's elements are hashed to them.
-SIGNATURE_BITS = 1024
+#: Signature bits of sets of up to half as many elements; each doubling of the size doubles them.
+SIGNATURE_BITS = 512
 #: A shingle in this many texts moves behind the others in the common order ...
 FREQUENT = 32
 #: ... if it is among this many most frequent ones (8 MB to broadcast). The order decides
 #: only how many sets meet, never which links are found.
 MOST_FREQUENT = 1_000_000
+#: Texts to compare exactly are picked by a broadcast of up to this many ids (about 50 MB), else by a shuffle join.
+BROADCAST_ROWS = 1_000_000
 #: Shingles that a task counts at once.
 COUNTED_AT_ONCE = 2_000_000
 
@@ -84,8 +87,9 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
 
 
 def _signature(found: np.ndarray) -> bytes:
-    bits = np.zeros(SIGNATURE_BITS, bool)
-    bits[found % np.uint64(SIGNATURE_BITS)] = True
+    width = max(SIGNATURE_BITS, 1 << (2 * len(found) - 1).bit_length())
+    bits = np.zeros(width, bool)
+    bits[found % np.uint64(width)] = True
     return np.packbits(bits).tobytes()
 
 
@@ -121,19 +125,26 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long, signature binary, tiles array<long>")
 
 
+def _folded(signatures: list[bytes], width: int) -> np.ndarray:
+    """Signatures of one width as rows of 64-bit words, folded to ``width`` bytes."""
+    words = np.frombuffer(b"".join(signatures), np.uint64).reshape(len(signatures), -1, width // 8)
+    return np.bitwise_or.reduce(words, axis=1)
+
+
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose signatures leave room for enough shared shingles: an element whose bit the
     other signature lacks is certainly not shared."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        a, b = (
-            np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
-            for c in ("signature_a", "signature_b")
-        )
         n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-        only_a, only_b = (np.bitwise_count(x & ~y).sum(axis=1).astype(np.int64) for x, y in ((a, b), (b, a)))
-        keep = np.minimum(n_a - only_a, n_b - only_b) >= needed_overlap(n_a, n_b)
+        of_a, of_b = (batch.column(c).to_pylist() for c in ("signature_a", "signature_b"))
+        bands: dict[tuple[int, int], list[int]] = {}
+        for i, widths in enumerate(zip(map(len, of_a), map(len, of_b))):
+            bands.setdefault(widths, []).append(i)
+        keep = np.zeros(batch.num_rows, bool)
+        for widths, rows in bands.items():
+            a, b = (_folded([of[i] for i in rows], min(widths)) for of in (of_a, of_b))
+            only_a, only_b = (np.bitwise_count(x & ~y).sum(axis=1).astype(np.int64) for x, y in ((a, b), (b, a)))
+            keep[rows] = np.minimum(n_a[rows] - only_a, n_b[rows] - only_b) >= needed_overlap(n_a[rows], n_b[rows])
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
@@ -160,8 +171,9 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, members:
     sized = _with_both(pairs, sets.withColumnRenamed("n_shingles", "n"), ["n", "signature"])
     possible = pinned(sized.select("a", "b", "n_a", "n_b", "signature_a", "signature_b").mapInArrow(_possible, "a long, b long"), "possible-pairs")
     needed = possible.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(members, "set_id")
-    # stored, so that the planner knows its size when it joins the texts
     needed = pinned(needed.select("set_id", F.col("doc_id").alias("member")), "compared-sets")
+    if needed.count() <= BROADCAST_ROWS:
+        needed = F.broadcast(needed)
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,23 +233,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = texts_of(docs)
     sets = pinned(shingle_sets(texts), "shingle-sets")
     members = pinned(sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set-members")
-    nodes = sets.where("set_id IS NOT NULL").select("set_id", "n_shingles", "signature", "tiles").dropDuplicates(["set_id"])
-    nodes = pinned(nodes, "distinct-sets")
-
-    rows = nodes.select("set_id", F.col("n_shingles").alias("n"), F.explode("tiles").alias("tile"))
+    known = sets.where("set_id IS NOT NULL")
+    nodes = known.select("set_id", "n_shingles", "signature").dropDuplicates(["set_id"])
+    rows = known.select("set_id", "tiles").dropDuplicates(["set_id"]).select("set_id", F.explode("tiles").alias("tile"))
     tiles = pinned(_shared_tiles(rows), "tiles")
 
-    partners = (
-        tiles.where("set_id <> leader").groupBy("set_id", "leader").count()
-        .groupBy("set_id").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-        .select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct()
-    )
-    links = similar_pairs(partners, nodes, texts, members)
-    grouped = connected_components(links)
-
-    placed = tiles.join(grouped, F.col("set_id") == F.col("node"), "left").select("tile", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
-    mixed = placed.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("tile")
-    left = placed.join(mixed, "tile")
+    links = similar_pairs(_partners(tiles), nodes, texts, members)
+    left = _unsettled(tiles, nodes, links)
+    chosen = left.groupBy("tile").agg(F.max_by("set_id", F.xxhash64("set_id", "tile")).alias("leader"))
+    tried = left.join(chosen, "tile").where("set_id <> leader")
+    tried = tried.select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct()
+    links = links.union(similar_pairs(tried, nodes, texts, members))
+    left = _unsettled(tiles, nodes, links)
     a, b = (left.select("tile", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "root")]) for s in "ab")
     across = (
         a.join(b, "tile")
@@ -257,9 +264,31 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def _shared_tiles(rows: DataFrame) -> DataFrame:
-    """Rows of the tiles in which several sets meet, with the tile's smallest set as ``leader``."""
-    shared = rows.groupBy("tile").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where("leader <> last")
-    return rows.join(shared.select("tile", "leader"), "tile")
+    """Rows of the tiles in which several sets meet, with the tile's number of sets."""
+    shared = rows.groupBy("tile").agg(F.count("*").alias("members")).where("members > 1")
+    return rows.join(shared, "tile")
+
+
+def _unsettled(tiles: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows (``tile``, ``set_id``, ``n``, ``root``) of the tiles where sets of different groups still meet."""
+    grouped = connected_components(links)
+    rooted = nodes.join(grouped, F.col("set_id") == F.col("node"), "left").select("set_id", F.col("n_shingles").alias("n"), F.coalesce("root", "set_id").alias("root"))
+    placed = tiles.select("tile", "set_id").join(rooted, "set_id")
+    mixed = placed.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return pinned(placed.join(mixed.select("tile"), "tile"), "unsettled-tiles")
+
+
+def _partners(tiles: DataFrame) -> DataFrame:
+    """One promising pair per set: with the set that leads most of its tiles.
+
+    A tile's leader is the set that meets most others over all its tiles. In a group of edited
+    copies that is the text nearest to the original, to which the others are linked.
+    """
+    met = tiles.groupBy("set_id").agg(F.sum("members").alias("met"))
+    leaders = tiles.join(met, "set_id").groupBy("tile").agg(F.max_by("set_id", F.struct("met", "set_id")).alias("leader"))
+    led = tiles.join(leaders, "tile").where("set_id <> leader").groupBy("set_id", "leader").count()
+    best = led.groupBy("set_id").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
+    return best.select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct()
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
