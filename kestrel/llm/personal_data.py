@@ -272,6 +272,20 @@ def find_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return texts_of(docs).mapInArrow(find, f"doc_id {kind}, base {spans}, spans {spans}, masked string")
 
 
+def masked_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced by its kind; all columns and null texts stay."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    at = docs.columns.index("text")
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = shared.value
+        for batch in batches:
+            texts = [t and masked(t, all_spans(t, weights)[1]) for t in batch.column(at).to_pylist()]
+            yield batch.set_column(at, "text", pa.array(texts, pa.string()))
+
+    return docs.mapInArrow(mask, docs.schema)
+
+
 def masked(text: str, spans: list[Span]) -> str:
     """``text`` with spans replaced by ``[kind]``; overlapping ones become one, of the first's kind."""
     parts, done = [], 0

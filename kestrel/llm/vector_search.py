@@ -111,7 +111,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFr
     """
     usable = vectors.where("vec_id IS NOT NULL AND size(embedding) > 0").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     usable = usable.where(~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
-    packed = "ids binary, vectors binary, bytes int"
+    packed = "ids binary, vectors binary, bytes long"
     index = usable.mapInArrow(_packed(INDEX_ROWS), packed).withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(SLOTS)))
     queries = usable.where(is_query).dropDuplicates(["vec_id"]).mapInArrow(_packed(QUERY_ROWS), packed)
     queries = queries.select(*[F.col(c).alias(f"query_{c}") for c in ("ids", "vectors", "bytes")], F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SLOTS - 1).cast("long"))).alias("slot"))
