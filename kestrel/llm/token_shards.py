@@ -1,7 +1,7 @@
 """Token-id shards with constant-time access by document key.
 
 Documents are encoded and written in key order: a shard is a payload file of raw
-little-endian unsigned 32-bit ids and an index file. The index is a minimal perfect hash of
+little-endian unsigned 16-bit ids and an index file. The index is a minimal perfect hash of
 the shard's keys, which maps n keys to the numbers 0 to n - 1 with about three bits per key.
 A stored fingerprint tells a key of the shard from any other, and offsets lead to the ids.
 """
@@ -25,6 +25,8 @@ from kestrel.runtime import fresh_dir, pinned
 from kestrel.sources.tables import read_table
 
 END_ID = 2
+#: Ids as stored; a vocabulary of more than 65,536 entries needs "<u4".
+STORED = np.dtype("<u2")
 #: Words whose ids a process remembers before it starts afresh.
 REMEMBERED_WORDS = 600_000
 #: Documents in a shard, about; a shard's index is held in memory while it is written.
@@ -49,7 +51,7 @@ class WordIds(dict):
             else:
                 for w in self.codec.split_words(part):
                     ids += [t.id for t in self.model.tokenize(w.encode("utf-8", "replace").decode("latin-1").translate(self.symbols))]
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        self[word] = found = np.array(ids, STORED).tobytes()
         return found
 
 
@@ -125,7 +127,7 @@ class Shard:
 
     def get(self, keys: list[int | None]) -> list[list[tuple[int, bytes]]]:
         """For each key, its documents (several if the key was repeated): the number of ids before
-        each in this shard, and its ids. A key that the shard lacks has none."""
+        each in this shard, and its ids as 32-bit integers. A key that the shard lacks has none."""
         hashes = key_hashes(keys)
         slots = self.hash.number(hashes)
         known = (slots >= 0) & (self.prints[slots] == (hashes >> np.uint64(32)).astype(np.uint32)) if len(self.prints) else slots >= 0
@@ -133,7 +135,8 @@ class Shard:
 
     def _document(self, i: int) -> tuple[int, bytes]:
         start, end = int(self.offsets[i]), int(self.offsets[i + 1])
-        return start, self.payload.read_at(4 * (end - start), 4 * start)
+        data = self.payload.read_at(STORED.itemsize * (end - start), STORED.itemsize * start)
+        return start, np.frombuffer(data, STORED).astype("<u4").tobytes()
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer: str) -> DataFrame:
@@ -150,14 +153,14 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str) -> DataFrame:
         files, at = _file_system(name)
         files.create_dir(at.rpartition("/")[0], recursive=True)
         keys: list[int | None] = []
-        offsets, end = [0], np.array([END_ID], "<u4").tobytes()
+        offsets, end = [0], np.array([END_ID], STORED).tobytes()
         with files.open_output_stream(f"{at}.ids", buffer_size=1 << 20) as payload:
             for batch in batches:
                 keys += batch.column("doc_id").to_pylist()
                 for text in batch.column("text"):
                     size = 0
                     for piece in split_pieces(text.as_py()):
-                        size += payload.write(b"".join(map(words.__getitem__, piece))) // 4
+                        size += payload.write(b"".join(map(words.__getitem__, piece))) // STORED.itemsize
                     payload.write(end)
                     offsets.append(offsets[-1] + size + 1)
         if not keys:

@@ -27,9 +27,9 @@ QUERY_ROWS = 512
 SCALE = 1024
 #: Segments per dimension and block, and segments taken between two looks at what can still win.
 SEGMENTS = 16
-STEP = 64
+STEP = 32
 #: Share of a block that is sooner scored exactly than narrowed down further.
-CHEAP_SHARE = 0.03
+CHEAP_SHARE = 0.3
 #: Groups that index blocks are dealt to; each gets a copy of every query block.
 SLOTS = 64
 
