@@ -8,6 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def valid_json(col: Column) -> Column:
+    """``col`` where it is exactly one valid JSON value, else NULL.
+
+    The JSON functions read a leading value and ignore what follows it. Text that is valid
+    both as an array's only element and as a field's value has nothing before or after it.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), col, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), col)
+
+
 def json_fields(df: DataFrame, col: str, fields: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
     """Top-level fields of a JSON text column as string columns (one parse per row).
 
@@ -16,11 +27,11 @@ def json_fields(df: DataFrame, col: str, fields: Sequence[str], names: Sequence[
     names = list(names or fields)
     if len(names) != len(fields):
         raise ValueError("names and fields differ in length")
-    tup = F.json_tuple(F.col(col), *fields).alias(*names)
+    tup = F.json_tuple(valid_json(F.col(col)), *fields).alias(*names)
     others = [F.col(c) for c in df.columns]
     return df.select(*others, tup)
 
 
 def json_path(col: str | Column, path: str) -> Column:
     """One value by JSON path as a string; NULL for a missing path or malformed JSON."""
-    return F.get_json_object(F.col(col) if isinstance(col, str) else col, path)
+    return F.get_json_object(valid_json(F.col(col) if isinstance(col, str) else col), path)

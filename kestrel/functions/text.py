@@ -40,7 +40,7 @@ def tokens(col: ColumnLike, sep: str = " ") -> Column:
 
 def is_blank(col: ColumnLike) -> Column:
     """True when the text is empty or only white space (space, tab, CR, LF)."""
-    return _col(col).rlike(f"^{WHITESPACE_CLASS}*$")
+    return _col(col).rlike(f"^{WHITESPACE_CLASS}*\\z")
 
 
 def collapse_whitespace(col: ColumnLike) -> Column:

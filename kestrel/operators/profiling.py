@@ -96,7 +96,7 @@ def approx_quantiles(
 ) -> DataFrame:
     """Quantiles within a rank error of ``relative_error * n`` by a mergeable sketch:
     rows ``(*groups, column, p, value)``. Memory per group is bounded by the sketch size."""
-    accuracy = max(1, int(math.ceil(1.0 / relative_error)))
+    accuracy = max(1, int(math.ceil(10.0 / relative_error)))
     arr = F.array(*[F.lit(float(p)) for p in probs])
     aggs = [F.percentile_approx(F.col(c).cast("double"), arr, accuracy).alias(c) for c in cols]
     wide = df.groupBy(*groups).agg(*aggs)
@@ -115,7 +115,7 @@ def iqr_bounds(
 ) -> DataFrame:
     """One row with ``<col>_lower`` and ``<col>_upper`` fences ``Q1 - k*IQR`` and ``Q3 + k*IQR``
     from approximate quartiles of every column, all in one aggregate."""
-    accuracy = max(1, int(math.ceil(1.0 / relative_error)))
+    accuracy = max(1, int(math.ceil(10.0 / relative_error)))
     qs = df.agg(
         *[
             F.percentile_approx(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.75)), accuracy).alias(c)
@@ -195,8 +195,10 @@ def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.max(F.when(F.col("v") <= F.col("hi"), F.col("v"))).alias("whisker_high"),
         F.count(F.when((F.col("v") < F.col("lo")) | (F.col("v") > F.col("hi")), 1)).alias("n_outliers"),
     )
-    return quart.join(whiskers, "column", "inner").select(
-        "column", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"
+    # a column without values keeps its row
+    named = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    return named.join(quart.join(whiskers, "column"), "column", "left").select(
+        "column", "q1", "median", "q3", "whisker_low", "whisker_high", F.coalesce("n_outliers", F.lit(0)).cast("bigint").alias("n_outliers")
     )
 
 
@@ -219,7 +221,7 @@ def density_profile(df: DataFrame, col: str, grid_points: int = 101, bandwidth:
         "v", "c", F.posexplode(F.sequence(F.lit(0), F.lit(grid_points - 1))).alias("_i", "grid_index")
     ).drop("_i")
     x = st["lo"] + F.col("grid_index") * step
-    z = (x - F.col("v")) / h
+    z = F.try_divide(x - F.col("v"), h)
     contrib = per_point.select("grid_index", (F.col("c") * F.exp(-z * z / 2.0)).alias("k"))
     dens = contrib.groupBy("grid_index").agg(F.sum("k").alias("ksum"))
     norm = st["n"] * h * F.lit(math.sqrt(2.0 * math.pi))

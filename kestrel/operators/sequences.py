@@ -6,7 +6,7 @@ range-partitioned on ``(key, order...)``: a hot key spans many range slices, eac
 is processed locally, and what crosses a slice boundary (the last non-NULL value, the
 row count, the last and first rows) comes from a summary with one row per slice and
 key, joined back. The slice assignment is checkpointed once so that both branches see
-the same slices. Keys must not be NULL.
+the same slices. NULL keys form a group, as in a window.
 
 ``order`` is a list of ``(column, ascending)`` pairs; ascending keys sort NULLs first and
 descending keys NULLs last.
@@ -14,7 +14,7 @@ descending keys NULLs last.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,28 +39,35 @@ def _sliced(df: DataFrame, keys: Sequence[str], sort: Sequence[Column], buckets:
     return pinned(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
-def fill_across_slices(
-    df: DataFrame, col: str, keys: Sequence[str], order: Order, out: str, reverse: bool = False, buckets: int | None = None
+def _with_carry(local: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach a summary with one row per slice and key to the slice's rows; NULL keys match."""
+    on = ["_slice", *keys]
+    renamed = carry.withColumnsRenamed({k: f"_of_{k}" for k in on})
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in on]
+    return local.join(renamed, same).drop(*[f"_of_{k}" for k in on])
+
+
+def ordered_fill(
+    df: DataFrame, cols: Mapping[str, str], keys: Sequence[str], order: Order, reverse: bool = False, buckets: int | None = None
 ) -> DataFrame:
-    """Last non-NULL ``col`` at or before each row within its key (a forward fill), or with
-    ``reverse`` the first non-NULL at or after it (a backward fill, computed as a forward
-    fill over the exactly reversed order)."""
+    """Add, for each ``column: new name`` of ``cols``, the last non-NULL value at or before each
+    row within its key (a forward fill), or with ``reverse`` the first non-NULL at or after it
+    (a backward fill, computed as a forward fill over the exactly reversed order)."""
     keys = list(keys)
     sort = sort_columns(order, reverse)
     w = Window.partitionBy("_slice", *keys).orderBy(*sort)
-    local = (
-        _sliced(df, keys, sort, buckets)
-        .withColumn("_local", F.last(col, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_rn", F.row_number().over(w))
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    local = _sliced(df, keys, sort, buckets).withColumns(
+        {"_rn": F.row_number().over(w)} | {f"_local_{c}": F.last(c, ignorenulls=True).over(so_far) for c in cols}
     )
-    summary = local.groupBy("_slice", *keys).agg(F.max_by("_local", "_rn").alias("_slice_last"))
-    w_prev = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select("_slice", *keys, F.last("_slice_last", ignorenulls=True).over(w_prev).alias("_carry"))
-    joined = local.join(carry, ["_slice", *keys], "left")
-    return joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop("_local", "_carry", "_slice", "_rn")
+    summary = local.groupBy("_slice", *keys).agg(*[F.max_by(f"_local_{c}", "_rn").alias(f"_last_{c}") for c in cols])
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select("_slice", *keys, *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in cols])
+    filled = _with_carry(local, carry, keys).withColumns({out: F.coalesce(f"_local_{c}", f"_carry_{c}") for c, out in cols.items()})
+    return filled.drop("_slice", "_rn", *[f"_{kind}_{c}" for kind in ("local", "carry") for c in cols])
 
 
-def sequence_across_slices(
+def ordered_sequence(
     df: DataFrame, keys: Sequence[str], order: Order, carry_cols: Sequence[str], seq: str = "seq",
     buckets: int | None = None,
 ) -> DataFrame:
@@ -86,7 +93,7 @@ def sequence_across_slices(
         *[F.lag(f"_last_{c}").over(w_s).alias(f"_prev_{c}") for c in carry_cols],
         *[F.lead(f"_first_{c}").over(w_s).alias(f"_next_{c}") for c in carry_cols],
     )
-    j = local.join(carry, ["_slice", *keys], "inner")
+    j = _with_carry(local, carry, keys)
     first, last = F.col("_rn") == 1, F.col("_rn") == F.col("_cnt")
     out = j.withColumn(seq, (F.col("_off") + F.col("_rn")).cast("int"))
     for c in carry_cols:
@@ -94,41 +101,3 @@ def sequence_across_slices(
         out = out.withColumn(f"next_{c}", F.when(last, F.col(f"_next_{c}")).otherwise(F.col(f"_lead_{c}")))
     helper = [c for c in out.columns if c.startswith("_")]
     return out.drop(*helper)
-
-
-# Largest group (rows) that a plain keyed window may sort in one task.
-MAX_GROUP_ROWS = 5_000_000
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows in the largest key group (one partial-then-final aggregate; runs a job)."""
-    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(top or 0)
-
-
-def ordered_fill(
-    df: DataFrame, col: str, keys: Sequence[str], order: Order, out: str, reverse: bool = False,
-    max_group_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
-    """Forward (or, with ``reverse``, backward) fill within each key. Uses a keyed window
-    when the largest key has at most ``max_group_rows`` rows, and the slice-based plan
-    otherwise."""
-    if largest_group(df, keys) > max_group_rows:
-        return fill_across_slices(df, col, keys, order, out, reverse)
-    w = Window.partitionBy(*keys).orderBy(*sort_columns(order, reverse)).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(out, F.last(col, ignorenulls=True).over(w))
-
-
-def ordered_sequence(
-    df: DataFrame, keys: Sequence[str], order: Order, carry_cols: Sequence[str], seq: str = "seq",
-    max_group_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
-    """Position, previous and next values within each key; keyed window or slice-based
-    plan depending on the size of the largest key, as in ``ordered_fill``."""
-    if largest_group(df, keys) > max_group_rows:
-        return sequence_across_slices(df, keys, order, carry_cols, seq)
-    w = Window.partitionBy(*keys).orderBy(*sort_columns(order))
-    out = df.withColumn(seq, F.row_number().over(w).cast("int"))
-    for c in carry_cols:
-        out = out.withColumn(f"prev_{c}", F.lag(c).over(w)).withColumn(f"next_{c}", F.lead(c).over(w))
-    return out

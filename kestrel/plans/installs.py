@@ -355,8 +355,8 @@ def user_install_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Each user's installs numbered in time order, with the previous and next app and the
     whole seconds since the previous install.
 
-    When one user has more installs than a task should sort, rows are range-partitioned on
-    (user, time, id) and numbered across many tasks (``operators.sequences``)."""
+    Rows are range-partitioned on (user, time, id), so one user's installs can span many tasks
+    (``operators.sequences``)."""
     ded = _unique_installs(spark, root).where(F.col("userid").isNotNull()).select(
         "userid", "install_id", "appid", "installed_at"
     )

@@ -7,8 +7,7 @@ its keys present and appends nothing, and overlapping batches never duplicate a
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,39 +17,39 @@ from kestrel.sources.tables import SCHEMAS, read_table
 INSTALL_COLUMNS = ["install_id", "userid", "appid", "installed_at", "received_at", "platform", "country"]
 
 
-def _target_rows(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["installs"] + ", batch string").parquet(target)
+def _target_rows(spark: SparkSession, target: str) -> DataFrame | None:
+    """The target's rows, or None if there is no target yet; any other error stops the job."""
+    try:
+        return spark.read.schema(SCHEMAS["installs"] + ", batch string").parquet(target)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
 
+def merge_batches(spark: SparkSession, target: str, rows: DataFrame, key: str = "install_id") -> None:
+    """Append to ``target`` the rows whose ``key`` it doesn't have yet; existing keys stay as they are.
 
-def _has_rows(spark: SparkSession, target: str) -> bool:
-    path = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in path:
-        try:
-            _target_rows(spark, target).limit(0).collect()
-            return True
-        except Exception:
-            return False
-    return os.path.isdir(path) and any(n.startswith("batch=") for n in os.listdir(path))
+    ``rows`` has a ``batch`` column and may hold one batch or many: a key is inserted by the
+    earliest batch with it, as if the batches were merged one after the other. Large batches
+    are written by several tasks.
+    """
+    first = rows.groupBy(key).agg(F.min("batch").alias("batch"))
+    new = rows.join(first, [key, "batch"]).dropDuplicates([key])
+    present = _target_rows(spark, target)
+    if present is not None:
+        new = new.join(present.select(key), key, "left_anti")
+    new.select(*INSTALL_COLUMNS, "batch").hint("rebalance", "batch").write.mode("append").partitionBy("batch").parquet(target)
 
 
 def merge_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: str, key: str = "install_id") -> None:
-    """Append to ``target/batch=<batch_id>`` the rows of ``batch`` whose ``key`` is not yet
-    anywhere in ``target``; existing keys are left as they are."""
-    rows = batch.dropDuplicates([key])
-    if _has_rows(spark, target):
-        rows = rows.join(_target_rows(spark, target).select(key), key, "left_anti")
-    rows.select(*INSTALL_COLUMNS).write.mode("append").parquet(f"{target}/batch={batch_id}")
+    """Merge one batch under the name ``batch_id``."""
+    merge_batches(spark, target, batch.withColumn("batch", F.lit(batch_id)), key)
 
 
-def initial_load(installs: DataFrame, target: str) -> None:
-    """Merge every daily batch (calendar day of ``received_at``) in one pass: each key is
-    inserted by the earliest batch that holds it, which is what merging the days in
-    order gives. Output is partitioned by batch day, like later daily merges."""
-    dated = installs.withColumn("batch", F.date_format(F.to_date("received_at"), "yyyy-MM-dd"))
-    first = dated.groupBy("install_id").agg(F.min("batch").alias("batch"))
-    rows = dated.join(first, ["install_id", "batch"]).dropDuplicates(["install_id"])
-    # one file per batch day rather than one per task and day
-    rows.select(*INSTALL_COLUMNS, "batch").repartition("batch").write.mode("errorifexists").partitionBy("batch").parquet(target)
+def by_day(installs: DataFrame) -> DataFrame:
+    """``installs`` with the calendar day of ``received_at`` as ``batch``."""
+    return installs.withColumn("batch", F.date_format(F.to_date("received_at"), "yyyy-MM-dd"))
 
 
 def merge_installs_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -58,7 +57,7 @@ def merge_installs_upsert(spark: SparkSession, root: str, out_dir: str | None =
     then merge the last day again (a no-op); return the target."""
     target = out_dir or fresh_dir(spark, "installs_target")
     installs = read_table(spark, root, "installs").where(F.col("userid").isNotNull() & F.col("appid").isNotNull())
-    initial_load(installs, target)
+    merge_batches(spark, target, by_day(installs))
     last_day = installs.agg(F.max(F.to_date("received_at"))).first()[0]
     if last_day is not None:
         day = last_day.isoformat()

@@ -28,8 +28,7 @@ def vessel_position_fill(spark: SparkSession, root: str) -> DataFrame:
     """Forward-fill longitude and latitude from each vessel's latest earlier report."""
     df = _distinct_positions(spark, root)
     order = [(c, True) for c in ORDER]
-    df = ordered_fill(df, "longitude", ["mmsi"], order, out="longitude_filled")
-    df = ordered_fill(df, "latitude", ["mmsi"], order, out="latitude_filled")
+    df = ordered_fill(df, {"longitude": "longitude_filled", "latitude": "latitude_filled"}, ["mmsi"], order)
     return df.select("mmsi", "timestamplast", "longitude", "latitude", "longitude_filled", "latitude_filled")
 
 
@@ -48,7 +47,7 @@ def vessel_position_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Backward-fill longitude from each vessel's next later report (a forward fill over
     the exactly reversed order)."""
     df = _distinct_positions(spark, root)
-    out = ordered_fill(df, "longitude", ["mmsi"], [(c, True) for c in ORDER], out="longitude_bfill", reverse=True)
+    out = ordered_fill(df, {"longitude": "longitude_bfill"}, ["mmsi"], [(c, True) for c in ORDER], reverse=True)
     return out.select("mmsi", "timestamplast", "longitude", "longitude_bfill")
 
 

@@ -1,11 +1,10 @@
-"""Session-level helpers: where jobs may write, and size-checked broadcasts."""
+"""Session-level helpers: where jobs may write, and stored intermediate tables."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,16 +29,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/kestrel/{name}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned as is and the planner keeps a shuffle join
-    (adaptive execution may still broadcast it from runtime statistics).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def pinned(df: DataFrame, name: str = "pinned") -> DataFrame:
     """Write ``df`` once as a Parquet table below the checkpoint folder and read it back,
     cutting its lineage.

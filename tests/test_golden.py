@@ -29,13 +29,13 @@ from kestrel.operators.windows import average_rank_pct, backward_fill, dense_ran
 
 
 def test_join_kinds(spark):
-    left = spark.createDataFrame([(f"A{i}", f"B{i}") for i in range(4)], "A string, B string")
-    right = spark.createDataFrame([(k, f"F{k}") for k in ["A0", "A1", "A6", "A7"]], "A string, F string")
-    assert join_inner(left, right, "A").count() == 2
-    assert join_left(left, right, "A").count() == 4
-    assert join_right(left, right, "A").count() == 4
-    full = join_full(left, right, "A")
-    assert full.count() == 6 and full.where("A IS NULL").count() == 0
+    boats = spark.createDataFrame([("tern", 12), ("skua", 7), ("knot", 30)], "boat string, crew int")
+    berths = spark.createDataFrame([("skua", "north"), ("wren", "south"), ("dunlin", "east"), ("ruff", "east")], "boat string, pier string")
+    assert join_inner(boats, berths, "boat").count() == 1
+    assert join_left(boats, berths, "boat").count() == 3
+    assert join_right(boats, berths, "boat").count() == 4
+    full = join_full(boats, berths, "boat")
+    assert full.count() == 6 and full.where("boat IS NULL").count() == 0
 
 
 def test_null_keys_never_match(spark):
@@ -46,11 +46,11 @@ def test_null_keys_never_match(spark):
 
 def test_rank_and_dense_rank_with_ties(spark):
     scores = spark.createDataFrame(
-        [(1, 4.0), (2, 4.0), (3, 3.85), (4, 3.65), (5, 3.65), (6, 3.5)], "Id long, Score double"
+        [(1, 71.0), (2, 88.5), (3, 71.0), (4, 93.0), (5, 71.0), (6, 12.25), (7, 88.5)], "player long, points double"
     ).withColumn("g", F.lit(1))
-    out = dense_rank(rank(scores, F.col("Score").desc(), "g"), F.col("Score").desc(), "g").orderBy("Id").collect()
-    assert [r["rank"] for r in out] == [1, 1, 3, 4, 4, 6]
-    assert [r["dense_rank"] for r in out] == [1, 1, 2, 3, 3, 4]
+    out = dense_rank(rank(scores, F.col("points").desc(), "g"), F.col("points").desc(), "g").orderBy("player").collect()
+    assert [r["rank"] for r in out] == [4, 2, 4, 1, 4, 7, 2]
+    assert [r["dense_rank"] for r in out] == [3, 2, 3, 1, 3, 4, 2]
 
 
 def test_global_ranks_match_window_ranks(spark):
@@ -88,23 +88,22 @@ def test_exact_quantiles_match_numpy(spark):
 
 
 def test_translate_and_remove_symbols(spark):
-    df = spark.createDataFrame([("$100,00",), ("#foobar",), ("foo, bar, #, and $",)], "A string")
-    out = df.select(translate_chars("A", "$#,", "XYZ").alias("t"), translate_chars("A", "$#,", "").alias("r")).collect()
-    assert [r.t for r in out] == ["X100Z00", "Yfoobar", "fooZ barZ YZ and X"]
-    assert [r.r for r in out] == ["10000", "foobar", "foo bar  and "]
-    assert df.select(regex_replace("A", "[$#,]", "").alias("x")).first().x == "10000"
+    df = spark.createDataFrame([("7%;8",), ("~tilde",), ("50% off; ~2 days",)], "A string")
+    out = df.select(translate_chars("A", "%;~", "pst").alias("t"), translate_chars("A", "%;~", "").alias("r")).collect()
+    assert [r.t for r in out] == ["7ps8", "ttilde", "50p offs t2 days"]
+    assert [r.r for r in out] == ["78", "tilde", "50 off 2 days"]
+    assert df.select(regex_replace("A", "[%;~]", "").alias("x")).first().x == "78"
 
 
 def test_outlier_fences_flag_only_the_extreme_row(spark):
     rows = [
-        (1, 143.5, 5.3, 28), (2, 154.2, 5.5, 45), (3, 342.3, 5.1, 99), (4, 144.5, 5.5, 33),
-        (5, 133.2, 5.4, 54), (6, 124.1, 5.1, 21), (7, 129.2, 5.3, 42),
-    ]
-    df = spark.createDataFrame(rows, "id long, weight double, height double, age long")
-    flags = flag_outliers(df, ["weight", "height", "age"], relative_error=0.01).orderBy("id").collect()
-    assert [r.weight_o for r in flags] == [False, False, True, False, False, False, False]
-    assert [r.age_o for r in flags] == [False, False, True, False, False, False, False]
-    assert not any(r.height_o for r in flags)
+        (i, 20.0 + i % 4, 1000 - i, 3.0) for i in range(1, 10)
+    ] + [(10, -75.0, 995, 3.0), (11, 21.0, 4000, 3.0)]
+    df = spark.createDataFrame(rows, "id long, celsius double, pressure long, depth double")
+    flags = flag_outliers(df, ["celsius", "pressure", "depth"], relative_error=0.01).orderBy("id").collect()
+    assert [r.id for r in flags if r.celsius_o] == [10]
+    assert [r.id for r in flags if r.pressure_o] == [11]
+    assert not any(r.depth_o for r in flags)
 
 
 def test_rating_labels(spark):
@@ -121,13 +120,15 @@ def test_array_mean(spark):
 
 
 def test_json_fields_and_path(spark):
-    doc = '{"Zipcode":704,"ZipCodeType":"STANDARD","City":"PARC PARQUE","State":"PR"}'
-    df = spark.createDataFrame([(1, doc), (2, "{not json"), (3, '{"City":"X"}')], "id int, value string")
-    out = json_fields(df, "value", ["Zipcode", "ZipCodeType", "City"]).withColumn("p", json_path("value", "$.ZipCodeType"))
+    doc = '{"depth":31,"kind":"reef","name":"Long Bank"}'
+    bad = ["{not json", "{'depth':31}", doc + " junk", doc + ", null", doc + ', "kind":"x"', ""]
+    df = spark.createDataFrame([(1, doc), (2, '{"name":"X"}'), (3, None), *enumerate(bad, 4)], "id int, value string")
+    out = json_fields(df, "value", ["depth", "kind", "name"]).withColumn("p", json_path("value", "$.kind"))
     rows = {r.id: r for r in out.collect()}
-    assert (rows[1].Zipcode, rows[1].ZipCodeType, rows[1].City, rows[1].p) == ("704", "STANDARD", "PARC PARQUE", "STANDARD")
-    assert rows[2].Zipcode is None and rows[2].p is None
-    assert rows[3].ZipCodeType is None and rows[3].City == "X"
+    assert (rows[1].depth, rows[1].kind, rows[1].name, rows[1].p) == ("31", "reef", "Long Bank", "reef")
+    assert rows[2].kind is None and rows[2].name == "X"
+    for i in range(3, 4 + len(bad)):
+        assert (rows[i].depth, rows[i].kind, rows[i].name, rows[i].p) == (None,) * 4, rows[i]
 
 
 def test_time_since_event_measures_to_previous_event(spark):
@@ -174,13 +175,13 @@ def test_item_similarity_on_installs(spark):
 
 
 def test_pivot_then_melt_round_trip(spark):
-    rows = [("a", 2, 3), ("b", 5, 6), ("c", 8, 9)] * 2
-    df = spark.createDataFrame(rows, "col1 string, col2 long, col3 long")
-    wide = pivot_table(df, "col1", "col2", "col3", "sum", values=[2, 5, 8], names=["c2", "c5", "c8"])
-    got = {r.col1: (r.c2, r.c5, r.c8) for r in wide.collect()}
-    assert got == {"a": (6, None, None), "b": (None, 12, None), "c": (None, None, 18)}
-    long = melt(wide, ["c2", "c5", "c8"], ("k", "v")).where("v IS NOT NULL")
-    assert sorted((r.col1, r.k, r.v) for r in long.collect()) == [("a", "c2", 6.0), ("b", "c5", 12.0), ("c", "c8", 18.0)]
+    rows = [("oslo", 1, 40), ("oslo", 2, 15), ("bergen", 1, 7), ("oslo", 1, 2), ("bergen", 3, 11)]
+    df = spark.createDataFrame(rows, "city string, quarter long, sold long")
+    wide = pivot_table(df, "city", "quarter", "sold", "sum", values=[1, 2, 3], names=["q1", "q2", "q3"])
+    got = {r.city: (r.q1, r.q2, r.q3) for r in wide.collect()}
+    assert got == {"oslo": (42, 15, None), "bergen": (7, None, 11)}
+    long = melt(wide, ["q1", "q2", "q3"], ("k", "v")).where("v IS NOT NULL")
+    assert sorted((r.city, r.k, r.v) for r in long.collect()) == [("bergen", "q1", 7.0), ("bergen", "q3", 11.0), ("oslo", "q1", 42.0), ("oslo", "q2", 15.0)]
 
 
 def test_crosstab_zero_cells_and_null_row(spark):
@@ -269,21 +270,25 @@ def test_share_concat_maps_and_rename(spark):
     assert [r.id for r in head(df, 1, ["a"], False).collect()] == [2]
 
 
-def test_slice_based_sequences_match_keyed_windows(spark):
-    from kestrel.operators.sequences import fill_across_slices, ordered_fill, ordered_sequence, sequence_across_slices
+def test_ordered_work_on_hot_and_null_keys_equals_plain_windows(spark):
+    from pyspark.sql import Window
+
+    from kestrel.operators.sequences import ordered_fill, ordered_sequence
 
-    rng = np.random.default_rng(9)
-    # one hot key holding most rows, plus small keys; values made up for the test
-    rows = [("hot" if i % 4 else f"k{i % 7}", int(rng.integers(0, 50)), i, None if rng.random() < 0.4 else float(i)) for i in range(600)]
-    df = spark.createDataFrame(rows, "k string, t long, id long, v double")
+    rng = np.random.default_rng(11)
+    keys = ["hot"] * 300 + [None] * 60 + ["a", "b"] * 10
+    rows = [(i, k, int(rng.integers(0, 90)), float(i) if rng.random() < 0.3 else None, None if rng.random() < 0.6 else i) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "id int, k string, t int, v double, u int")
     order = [("t", True), ("id", True)]
     for reverse in (False, True):
-        a = fill_across_slices(df, "v", ["k"], order, "f", reverse=reverse, buckets=6).select("id", "f")
-        b = ordered_fill(df, "v", ["k"], order, "f", reverse=reverse).select("id", "f")
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    a = sequence_across_slices(df, ["k"], order, ["v"], buckets=6).select("id", "seq", "prev_v", "next_v")
-    b = ordered_sequence(df, ["k"], order, ["v"]).select("id", "seq", "prev_v", "next_v")
-    assert a.count() == 600 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+        w = Window.partitionBy("k").orderBy(*[F.col(c).desc() if reverse else F.col(c) for c, _ in order]).rowsBetween(Window.unboundedPreceding, 0)
+        plain = df.select("id", F.last("v", True).over(w), F.last("u", True).over(w))
+        got = ordered_fill(df, {"v": "fv", "u": "fu"}, ["k"], order, reverse=reverse, buckets=7).select("id", "fv", "fu")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
+    w = Window.partitionBy("k").orderBy("t", "id")
+    plain = df.select("id", F.row_number().over(w), F.lag("v").over(w), F.lead("v").over(w))
+    got = ordered_sequence(df, ["k"], order, ["v"], buckets=7).select("id", "seq", "prev_v", "next_v")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
 
 
 def test_drop_null_matches_dropna_and_pushes_down(spark):

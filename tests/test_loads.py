@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from kestrel.plans import loads
 from kestrel.plans.loads import merge_batch, merge_installs_upsert
 from kestrel.runtime import fresh_dir
 from kestrel.sources.tables import read_table
@@ -29,3 +31,26 @@ def test_merging_a_batch_again_changes_nothing(spark):
     ).parquet(target).drop("batch")
     assert sorted(current.collect()) == sorted(snapshot)
     assert current.count() == current.select("install_id").distinct().count()
+
+
+def test_one_merge_of_many_days_equals_merging_day_by_day(spark, tmp_path):
+    rows = [(i % 40, f"u{i % 40}", "app", f"2026-01-0{1 + i // 20} 10:00:00") for i in range(100)]
+    raw = spark.createDataFrame(rows, "install_id long, userid string, appid string, received_at string")
+    installs = raw.selectExpr("install_id", "userid", "appid", "cast(null as timestamp_ntz) installed_at", "cast(received_at as timestamp_ntz) received_at", "'web' platform", "'NO' country")
+    dated = loads.by_day(installs)
+    at_once, daily = str(tmp_path / "once"), str(tmp_path / "daily")
+    loads.merge_batches(spark, at_once, dated)
+    for day in range(1, 6):
+        loads.merge_batches(spark, daily, dated.where(f"batch = '2026-01-0{day}'"))
+    a, b = (sorted(map(tuple, spark.read.parquet(p).selectExpr("install_id", "cast(batch as string)").collect())) for p in (at_once, daily))
+    assert a == b and len(a) == 40
+
+
+def test_an_unreadable_target_stops_the_merge(spark, tmp_path):
+    target = tmp_path / "target" / "batch=x"
+    target.mkdir(parents=True)
+    (target / "part-0.parquet").write_text("no parquet")
+    row = spark.createDataFrame([(1,)], "install_id long").selectExpr("install_id", "'u' userid", "'a' appid", "cast(null as timestamp_ntz) installed_at", "cast(null as timestamp_ntz) received_at", "'web' platform", "'NO' country")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        loads.merge_batch(spark, str(tmp_path / "target"), row, "y")
+    assert not (tmp_path / "target" / "batch=y").exists()
