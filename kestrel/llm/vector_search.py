@@ -1,12 +1,13 @@
 """Exact top-k search by inner product over an impact-ordered index.
 
-Vectors are quantised to integers and indexed in blocks. A block keeps, per dimension, its
-vectors ordered by component and cut into segments. A query takes segments in order of the
-most they can add to a score. Once few enough vectors can still reach the k-th best score
-seen, which the segments not yet taken prove, only those are scored exactly.
-
-Queries are packed in blocks too, and every query block meets every index block once, so no
-task holds more than one of each.
+Vectors are quantised to integers and indexed in blocks. Per dimension, a block's components
+are cut into segments of falling value. A query takes segments in order of the most they can
+add to a score: components in segments taken count exactly, all others as the most that
+their segment allows. That gives every vector a ceiling. Vectors whose ceiling is below the
+k-th best score seen are out, which is the proof needed to stop; the others are scored exactly.
+
+Queries are packed in blocks too, and their ceilings come from one matrix product per look.
+Every query block meets every index block once, so no task holds more than one of each.
 """
 
 from __future__ import annotations
@@ -25,11 +26,14 @@ INDEX_ROWS = 4096
 QUERY_ROWS = 512
 #: Components are scaled by this and rounded down.
 SCALE = 1024
-#: Segments per dimension and block, and segments taken between two looks at what can still win.
-SEGMENTS = 16
-STEP = 32
+#: Segments per dimension and block.
+SEGMENTS = 4
+#: Shares of all segments that are taken before each look at what can still win.
+LOOKS = (0.5, 0.75, 0.9)
 #: Share of a block that is sooner scored exactly than narrowed down further.
 CHEAP_SHARE = 0.3
+#: Integers up to this are exact in floating point, whose matrix products are much faster.
+EXACT = 1 << 53
 #: Groups that index blocks are dealt to; each gets a copy of every query block.
 SLOTS = 64
 
@@ -64,41 +68,55 @@ def _unpacked(ids: bytes, vectors: bytes, width: int) -> tuple[np.ndarray, np.nd
 
 
 class ImpactIndex:
-    """One block of vectors: per dimension, its vectors by falling component, in segments."""
+    """One block of vectors: per dimension, its components by falling value, in segments."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self.ids, self.vectors = ids, vectors
         order = np.argsort(-vectors, axis=0, kind="stable")
         ordered = np.take_along_axis(vectors, order, axis=0)
         cuts = np.linspace(0, len(ids), min(SEGMENTS, len(ids)) + 1).astype(int)
-        self.members = [order[a:b, d] for a, b in zip(cuts, cuts[1:]) for d in range(vectors.shape[1])]
         self.high, self.low = ordered[cuts[:-1]], ordered[cuts[1:] - 1]
+        member = np.zeros((len(cuts) - 1, *vectors.shape))
+        for segment, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            np.put_along_axis(member[segment], order[a:b], 1, axis=0)
+        # per vector, its components by segment, then which segments it is in
+        self.postings = np.concatenate([member * vectors, member]).transpose(1, 0, 2).reshape(len(ids), -1)
 
-    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact scores of the ``k`` best vectors but ``own_id``, ties to the smaller id."""
-        impact = np.maximum(query * self.high, query * self.low).ravel()
-        order = np.argsort(-impact, kind="stable")
-        known, met = np.zeros(len(self.ids), np.int64), np.zeros(len(self.ids), np.int64)
-        possible, floor = np.arange(len(self.ids)), None
-        for at in range(STEP, len(order), STEP):
-            for segment in order[at - STEP : at]:
-                known[self.members[segment]] += impact[segment]
-                met[self.members[segment]] += 1
-            # no part of a score that is still unknown exceeds the next segment's impact
-            ceiling = known + (len(query) - met) * impact[order[at]]
-            likely = np.argpartition(-ceiling, min(4 * k, len(ceiling) - 1))[: 4 * k + 1]
-            likely = likely[self.ids[likely] != own_id]
-            if len(likely) >= k:
-                best = np.partition(self.vectors[likely] @ query, len(likely) - k)[len(likely) - k]
-                floor = best if floor is None else max(floor, best)
-                possible = np.flatnonzero(ceiling >= floor)
-            if len(possible) <= max(4 * k, CHEAP_SHARE * len(self.ids)):
-                break
-        possible = possible[self.ids[possible] != own_id]
+    def _best(self, possible: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         scores = self.vectors[possible] @ query
         best = np.lexsort((self.ids[possible], -scores))[:k]
         return self.ids[possible][best], scores[best]
 
+    def search(self, queries: np.ndarray, own_ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per query, ids and exact scores of the ``k`` best vectors but its own, ties to the smaller id."""
+        largest = int(np.abs(self.vectors).max()) * int(np.abs(queries).max(initial=0))
+        if 2 * largest * queries.shape[1] >= EXACT:
+            return [self._best(np.flatnonzero(self.ids != own), q, k) for q, own in zip(queries, own_ids)]
+        each = queries[:, None, :]
+        impact = np.maximum(each * self.high, each * self.low)
+        rank = np.argsort(np.argsort(-impact.reshape(len(queries), -1), axis=1), axis=1).reshape(impact.shape)
+        found: list = [None] * len(queries)
+        waiting = np.arange(len(queries))
+        for look in LOOKS:
+            taken = rank[waiting] < look * rank[0].size
+            weights = np.concatenate([np.where(taken, each[waiting], 0), np.where(taken, 0, impact[waiting])], axis=1)
+            ceilings = weights.reshape(len(waiting), -1).astype(np.float64) @ self.postings.T
+            ceilings[self.ids == own_ids[waiting, None]] = -np.inf
+            later = []
+            for i, ceiling in zip(waiting, ceilings):
+                possible = np.flatnonzero(ceiling > -np.inf)
+                if len(possible) > k:
+                    likely = np.argpartition(-ceiling, k - 1)[:k]
+                    possible = np.flatnonzero(ceiling >= (self.vectors[likely] @ queries[i]).min())
+                if look == LOOKS[-1] or len(possible) <= max(4 * k, CHEAP_SHARE * len(self.ids)):
+                    found[i] = self._best(possible, queries[i], k)
+                else:
+                    later.append(i)
+            if not later:
+                break
+            waiting = np.array(later)
+        return found
+
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """The ``k`` highest inner products for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -121,11 +139,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFr
             for row in range(batch.num_rows):
                 value = {c: batch.column(c)[row].as_py() for c in batch.schema.names}
                 block = ImpactIndex(*_unpacked(value["ids"], value["vectors"], value["bytes"]))
-                found = []
-                for query_id, query in zip(*_unpacked(value["query_ids"], value["query_vectors"], value["query_bytes"])):
-                    if len(query) == block.vectors.shape[1]:
-                        ids, scores = block.search(query, query_id, k)
-                        found.append((np.full(len(ids), query_id), ids, scores))
+                query_ids, queries = _unpacked(value["query_ids"], value["query_vectors"], value["query_bytes"])
+                if queries.shape[1] != block.vectors.shape[1]:
+                    continue
+                found = [(np.full(len(ids), i), ids, scores) for i, (ids, scores) in zip(query_ids, block.search(queries, query_ids, k))]
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
 

@@ -16,16 +16,18 @@ def brute_force(rows, queries):
     return sorted(out)
 
 
+@pytest.mark.parametrize("scale", [1, 1 << 20])
 @pytest.mark.parametrize("spread", [0.05, 1.0])
-def test_blocks_find_what_a_full_scan_finds(spread):
+def test_blocks_find_what_a_full_scan_finds(spread, scale):
     rng = np.random.default_rng(1)
     centres = rng.normal(0, 200, (5, 24))
     vectors = (centres[rng.integers(0, 5, 3000)] + rng.normal(0, 200 * spread, (3000, 24))).astype(np.int64)
     vectors[100:900] = vectors[99]
+    vectors *= scale
     ids = rng.permutation(3000)
     block = vs.ImpactIndex(ids, vectors)
-    for q in range(0, 3000, 150):
-        found, scores = block.search(vectors[q], ids[q], 10)
+    queries = np.arange(0, 3000, 150)
+    for q, (found, scores) in zip(queries, block.search(vectors[queries], ids[queries], 10), strict=True):
         true = vectors @ vectors[q]
         best = [i for i in np.lexsort((ids, -true)) if i != q][:10]
         assert found.tolist() == ids[best].tolist() and scores.tolist() == true[best].tolist()
