@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -37,9 +39,16 @@ def pinned(df: DataFrame, name: str = "pinned") -> DataFrame:
     shuffle and then reads that assignment from two branches: range bounds are sampled
     from rows whose order after an earlier shuffle is not fixed, so re-running the shuffle
     could put a row in a different slice. The written table lives on the shared storage
-    named by ``spark.checkpoint.dir``, so it survives lost executors.
+    named by ``spark.checkpoint.dir``, so it survives lost executors. The shuffle files behind
+    it are removed once it is written, so a job of many steps holds those of one step at a time.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(_REMOVE_SHUFFLES)
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        # a frame keeps the setting it was made under, so the write needs a new one
+        df.select("*").write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
