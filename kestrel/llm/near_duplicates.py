@@ -3,8 +3,9 @@
 Texts with equal sets are one node. Two sets of similarity 0.75 or more share one of the
 first quarter of their shingles in any common order, so sets meet in one tile per such
 shingle; frequent shingles come last in that order, which keeps tiles small. Within a tile
-only sets of compatible sizes meet, bit signatures bound their overlap from above,
-and sorted-array intersection decides what is left.
+only sets of compatible sizes meet, and only if enough shingles follow the tile's own in both:
+two short texts around one common passage don't. Then bit signatures bound their overlap from
+above, and sorted-array intersection decides what is left.
 
 First each set is compared with the set that leads most of its tiles. That links nearly all
 members of a large group at once. Those left over try one more set per tile, and then only
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.texts import mix, texts_of, word_hashes
@@ -59,6 +60,12 @@ def needed_overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return -(-3 * (a + b) // 7)
 
 
+def room_for_overlap(a: str, b: str) -> Column:
+    """Whether sets ``a`` and ``b`` (structs with ``n``, ``room``) can be similar if the tile's shingle
+    is their first common one, so that all they share is among the last ``room`` of each."""
+    return 7 * F.least(f"{a}.room", f"{b}.room") >= 3 * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def _count_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that several texts of a task share; one seen once there adds nothing that matters."""
 
@@ -235,21 +242,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = pinned(sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set-members")
     known = sets.where("set_id IS NOT NULL")
     nodes = known.select("set_id", "n_shingles", "signature").dropDuplicates(["set_id"])
-    rows = known.select("set_id", "tiles").dropDuplicates(["set_id"]).select("set_id", F.explode("tiles").alias("tile"))
+    rows = known.select("set_id", "n_shingles", "tiles").dropDuplicates(["set_id"]).select("set_id", "n_shingles", F.posexplode("tiles").alias("at", "tile"))
+    rows = rows.select("tile", "set_id", (F.col("n_shingles") - F.col("at")).cast("int").alias("room"))
     tiles = pinned(_shared_tiles(rows), "tiles")
 
     links = similar_pairs(_partners(tiles), nodes, texts, members)
     left = _unsettled(tiles, nodes, links)
-    chosen = left.groupBy("tile").agg(F.max_by("set_id", F.xxhash64("set_id", "tile")).alias("leader"))
-    tried = left.join(chosen, "tile").where("set_id <> leader")
-    tried = tried.select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct()
+    chosen = left.groupBy("tile").agg(F.max_by("x", F.xxhash64("x.set_id", "tile")).alias("leader"))
+    tried = left.join(chosen, "tile").where("x.set_id <> leader.set_id AND x.root <> leader.root").where(room_for_overlap("x", "leader"))
+    tried = tried.select(F.least("x.set_id", "leader.set_id").alias("a"), F.greatest("x.set_id", "leader.set_id").alias("b")).distinct()
     links = links.union(similar_pairs(tried, nodes, texts, members))
     left = _unsettled(tiles, nodes, links)
-    a, b = (left.select("tile", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "root")]) for s in "ab")
     across = (
-        a.join(b, "tile")
-        .where("set_id_a < set_id_b AND root_a <> root_b AND 4 * n_a >= 3 * n_b AND 4 * n_b >= 3 * n_a")
-        .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
+        left.withColumnRenamed("x", "a").join(left.withColumnRenamed("x", "b"), "tile")
+        .where("a.set_id < b.set_id AND a.root <> b.root").where(room_for_overlap("a", "b"))
+        .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
     )
     more = similar_pairs(across, nodes, texts, members)
     roots = connected_components(links.union(more))
@@ -270,12 +277,13 @@ def _shared_tiles(rows: DataFrame) -> DataFrame:
 
 
 def _unsettled(tiles: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows (``tile``, ``set_id``, ``n``, ``root``) of the tiles where sets of different groups still meet."""
+    """The tiles where sets of different groups still meet: ``tile`` and, per set, ``x`` with its
+    ``set_id``, ``n``, ``room`` and ``root``."""
     grouped = connected_components(links)
     rooted = nodes.join(grouped, F.col("set_id") == F.col("node"), "left").select("set_id", F.col("n_shingles").alias("n"), F.coalesce("root", "set_id").alias("root"))
-    placed = tiles.select("tile", "set_id").join(rooted, "set_id")
+    placed = tiles.select("tile", "set_id", "room").join(rooted, "set_id")
     mixed = placed.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    return pinned(placed.join(mixed.select("tile"), "tile"), "unsettled-tiles")
+    return pinned(placed.join(mixed.select("tile"), "tile").select("tile", F.struct("set_id", "n", "room", "root").alias("x")), "unsettled-tiles")
 
 
 def _partners(tiles: DataFrame) -> DataFrame:
