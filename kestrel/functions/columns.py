@@ -95,7 +95,7 @@ def text(value: str) -> Column:
 
 def format_percent(col: ColumnLike, decimals: int = 2) -> Column:
     """printf-style percent label such as ``12.50%``."""
-    return F.format_string(f"%.{decimals}f%%", _col(col))
+    return F.format_string(f"%.{decimals}f%%", _col(col).cast("double"))
 
 
 def with_constant(df: DataFrame, name: str, value: Any) -> DataFrame:

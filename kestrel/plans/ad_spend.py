@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import case_when, natural_log, share_of_total
+from kestrel.ml.features import assemble_features
 from kestrel.operators.profiling import correlation_matrix
 from kestrel.operators.reshape import melt
-from kestrel.sources.files import read_csv
+from kestrel.sources.files import from_rows, read_csv
 from kestrel.sources.tables import SCHEMAS, read_table
 
 MEASURES = ["tv", "radio", "newspaper", "sales"]
@@ -72,3 +74,23 @@ SELECT col_a, col_b,
             THEN CASE WHEN col_a = col_b THEN 1.0 ELSE greatest(-1.0, least(1.0, covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)))) END END AS corr
 FROM v GROUP BY col_a, col_b
 """
+
+
+#: Budgets to forecast: name, TV, radio and newspaper spend.
+PLANNED_BUDGETS = [("none", 0.0, 0.0, 0.0), ("tv", 150.0, 0.0, 0.0), ("radio", 0.0, 25.0, 0.0), ("mixed", 150.0, 25.0, 30.0)]
+
+
+def ad_budget_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Sales that a least-squares fit over all complete markets expects of the planned budgets."""
+    spend = MEASURES[:3]
+    markets = read_table(spark, root, "ad_spend").dropna(subset=MEASURES)
+    model = LinearRegression(labelCol="sales", solver="normal", standardization=False).fit(assemble_features(markets, spend))
+    plans = from_rows(spark, PLANNED_BUDGETS, "plan string, tv double, radio double, newspaper double")
+    predicted = sum((F.col(c) * float(b) for c, b in zip(spend, model.coefficients)), F.lit(float(model.intercept)))
+    error = F.col("sales") - predicted
+    fit = markets.agg(
+        F.count("*").alias("n_markets"),
+        F.when(F.min("sales") < F.max("sales"), 1 - F.sum(error * error) / (F.var_pop("sales") * F.count("*"))).alias("r_squared"),
+    )
+    of_fit = fit.select(F.struct("*")).scalar()
+    return plans.select("*", predicted.alias("predicted_sales"), of_fit["n_markets"].alias("n_markets"), of_fit["r_squared"].alias("r_squared"))

@@ -23,6 +23,7 @@ from kestrel.ml.metrics import (
     thresholds_grid,
 )
 from kestrel.operators.cleaning import fill_null, replace_values
+from kestrel.operators.ordering import value_positions
 from kestrel.operators.profiling import (
     box_stats,
     density_profile,
@@ -32,6 +33,7 @@ from kestrel.operators.profiling import (
     missing_fraction,
 )
 from kestrel.operators.reshape import count_unique, crosstab, frequency_table
+from kestrel.runtime import pinned
 from kestrel.sources.tables import read_table
 
 NUMERIC = ["account_balance", "dependents", "age_years", "credit_amount"]
@@ -387,3 +389,29 @@ SELECT age_class, CAST(count(*) AS BIGINT) AS applicants, CAST(count(*) FILTER (
        avg(CASE WHEN defaulted = 1 THEN 1.0 ELSE 0.0 END) AS default_rate
 FROM credit GROUP BY age_class
 """
+
+
+def default_prediction_sets(spark: SparkSession, root: str, coverage_percent: int = 90, iterations: int = 20) -> DataFrame:
+    """Which outcomes stay plausible per applicant, if each is to be covered ``coverage_percent`` of the time.
+
+    Trees are fitted on train rows. The misfit of an outcome is one minus its predicted
+    probability; an outcome is plausible up to the misfit that covers the wanted share of
+    the calibration rows that had it (1 if these are too few). Roles are split as in
+    ``calibrated_default_classifier``.
+    """
+    bucket = split_bucket("applicant_id", 42)
+    role = F.when(bucket < 6000, "train").when(bucket < 8000, "calibration").otherwise("test")
+    feats = assemble_features(_credit(spark, root), NUMERIC, out="features", fill=0.0)
+    feats = feats.select("applicant_id", F.col("defaulted").alias("label"), "features", role.alias("role"))
+    model = fit_boosted_trees(feats.where("role = 'train'"), "features", "label", iterations=iterations)
+    scored = positive_score(model, feats.where("role <> 'train'"), out="p").select("applicant_id", "label", "role", "p")
+    scored = pinned(scored, "scored-applicants")
+
+    misfit = F.when(F.col("label") == 1, 1 - F.col("p")).otherwise(F.col("p"))
+    ranked = value_positions(scored.where("role = 'calibration'").withColumn("misfit", misfit), "misfit", ["label"])
+    k = F.ceil((F.col("n") + 1) * coverage_percent / 100)
+    reached = ranked.where((F.col("before") < k) & (k <= F.col("before") + F.col("cnt")))
+    limit = [F.coalesce(reached.where(F.col("label") == c).agg(F.max("misfit")).scalar(), F.lit(1.0)) for c in (0, 1)]
+    return scored.select("applicant_id", "role", "p", limit[0].alias("limit_0"), limit[1].alias("limit_1")).select(
+        "*", (F.col("p") <= F.col("limit_0")).alias("may_repay"), (1 - F.col("p") <= F.col("limit_1")).alias("may_default")
+    )

@@ -410,3 +410,54 @@ SELECT month, category, CAST(installs AS BIGINT) AS installs, CAST(users AS BIGI
        installs / sum(installs) OVER (PARTITION BY month) AS share
 FROM c
 """
+
+
+def catalogue_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers, revenue and idle days of every catalogue app, to decide what to promote or delist.
+    Idle days count from an app's last install to the latest install of any app."""
+    ins = _installs(spark, root)
+    sold = ins.where("appid IS NOT NULL").groupBy("appid").agg(
+        F.count_distinct("userid").alias("buyers"), F.max("installed_at").alias("last_installed_at")
+    )
+    latest = ins.agg(F.to_date(F.max("installed_at"))).scalar()
+    buyers = F.coalesce("buyers", F.lit(0))
+    return read_table(spark, root, "apps").join(sold, "appid", "left").select(
+        "appid", "app_name", "category", "price", buyers.alias("buyers"), (F.col("price") * buyers).alias("revenue"),
+        "last_installed_at", F.date_diff(latest, F.to_date("last_installed_at")).alias("days_idle"),
+    )
+
+
+CATALOGUE_SALES_REPORT_SQL = """
+WITH s AS (SELECT appid, count(DISTINCT userid) AS buyers, max(installed_at) AS last_installed_at FROM installs GROUP BY appid)
+SELECT a.appid, app_name, category, price, coalesce(buyers, 0) AS buyers, price * coalesce(buyers, 0) AS revenue, last_installed_at,
+       CAST(date_diff('day', CAST(last_installed_at AS DATE), (SELECT CAST(max(installed_at) AS DATE) FROM installs)) AS INTEGER) AS days_idle
+FROM apps a LEFT JOIN s ON s.appid = a.appid
+"""
+
+
+def install_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Users by the week of their first install, and the share of them that install again in
+    each following week. Weeks in which nobody returned are kept."""
+    weeks = _installs(spark, root).where("userid IS NOT NULL").select("userid", F.trunc("installed_at", "week").alias("week")).distinct()
+    # a user has one row per active week
+    placed = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("userid")))
+    active = placed.groupBy("cohort_week", "week").agg(F.count("*").alias("users"))
+    cohorts = active.where("week = cohort_week").select("cohort_week", F.col("users").alias("cohort_users"))
+    n_weeks = (F.date_diff(weeks.agg(F.max("week")).scalar(), F.col("cohort_week")) / 7).cast("int")
+    following = cohorts.where(n_weeks > 0).withColumn("week_number", F.explode(F.sequence(F.lit(1), n_weeks)))
+    following = following.withColumn("week", F.date_add("cohort_week", F.col("week_number") * 7))
+    returning = F.coalesce("users", F.lit(0))
+    return following.join(active, ["cohort_week", "week"], "left").select(
+        "cohort_week", "week_number", "cohort_users", returning.alias("returning_users"), (returning / F.col("cohort_users")).alias("share")
+    )
+
+
+INSTALL_RETENTION_COHORTS_SQL = """
+WITH w AS (SELECT DISTINCT userid, CAST(date_trunc('week', installed_at) AS DATE) AS week FROM installs WHERE userid IS NOT NULL),
+u AS (SELECT userid, min(week) AS cohort_week FROM w GROUP BY userid),
+c AS (SELECT cohort_week, count(*) AS cohort_users FROM u GROUP BY cohort_week),
+g AS (SELECT cohort_week, cohort_users, unnest(range(1, (date_diff('day', cohort_week, (SELECT max(week) FROM w)) // 7) + 1)) AS k FROM c),
+a AS (SELECT cohort_week, date_diff('day', cohort_week, week) // 7 AS k, count(*) AS n FROM w JOIN u USING (userid) GROUP BY 1, 2)
+SELECT cohort_week, CAST(k AS INTEGER) AS week_number, cohort_users, coalesce(n, 0) AS returning_users, coalesce(n, 0) / cohort_users AS share
+FROM g LEFT JOIN a USING (cohort_week, k)
+"""

@@ -170,3 +170,33 @@ k AS (SELECT ticker, exchange, date, period FROM d GROUP BY ALL HAVING count(*)
 SELECT d.ticker, d.exchange, d.date, d.period, d.year, d.price, d.trade_vol
 FROM d JOIN k USING (ticker, exchange, date, period)
 """
+
+
+def price_daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Close of every trading day per ticker and exchange, and its return on the previous
+    trading day's. The window sees one row per day, not per quote."""
+    quotes = read_table(spark, root, "prices").where("price IS NOT NULL")
+    closes = quotes.groupBy("ticker", "exchange", "date").agg(F.max(F.struct("period", "price"))["price"].alias("close"))
+    days = Window.partitionBy("ticker", "exchange").orderBy("date")
+    dated = closes.select("*", F.lag("date").over(days).alias("prev_date"), F.lag("close").over(days).alias("prev_close"))
+    return dated.withColumn("daily_return", F.try_divide("close", "prev_close") - 1)
+
+
+PRICE_DAILY_RETURNS_SQL = """
+WITH c AS (SELECT ticker, exchange, date, max_by(price, (period, price)) AS close FROM prices WHERE price IS NOT NULL GROUP BY ALL)
+SELECT *, lag(date) OVER w AS prev_date, lag(close) OVER w AS prev_close, close / nullif(lag(close) OVER w, 0) - 1 AS daily_return
+FROM c WINDOW w AS (PARTITION BY ticker, exchange ORDER BY date)
+"""
+
+
+def unusual_volume_quotes(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
+    """Quotes whose volume lies outside the interquartile fences of their ticker and exchange.
+    Quartiles are volumes of the pair within ``n / accuracy`` ranks of the exact ones."""
+    quotes = _distinct_prices(spark, root)
+    quartiles = quotes.groupBy("ticker", "exchange").agg(F.percentile_approx("trade_vol", [0.25, 0.75], accuracy).alias("q"))
+    quartiles = quartiles.select("ticker", "exchange", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    outside = (F.col("trade_vol") < F.col("q1") - reach) | (F.col("trade_vol") > F.col("q3") + reach)
+    return quotes.join(quartiles, ["ticker", "exchange"]).where(outside).select(
+        "ticker", "exchange", "date", "period", "price", "trade_vol", "q1", "q3"
+    )

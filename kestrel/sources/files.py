@@ -77,9 +77,10 @@ def write_json_lines(df: DataFrame, path: str, timestamp_format: str | None = No
     writer.json(path)
 
 
-def read_text(spark: SparkSession, path: str | list[str], with_source: bool = False) -> DataFrame:
-    """One row per line in column ``value``; ``with_source`` adds the file path as ``source``."""
-    df = spark.read.schema("value string").text(path)
+def read_text(spark: SparkSession, path: str | list[str], with_source: bool = False, line_sep: str | None = None) -> DataFrame:
+    """One row per line in column ``value``; ``with_source`` adds the file path as ``source``.
+    Lines end with LF, CR or both unless ``line_sep`` names one separator."""
+    df = spark.read.schema("value string").text(path, lineSep=line_sep)
     if with_source:
         from pyspark.sql import functions as F
 
