@@ -101,3 +101,19 @@ def ordered_sequence(
         out = out.withColumn(f"next_{c}", F.when(last, F.col(f"_next_{c}")).otherwise(F.col(f"_lead_{c}")))
     helper = [c for c in out.columns if c.startswith("_")]
     return out.drop(*helper)
+
+
+def in_blocks(df: DataFrame, seq: str, before: int, after: int, size: int = 10_000) -> DataFrame:
+    """Spread rows numbered by ``seq`` (from 1 within their key) over blocks of ``size`` rows, for
+    windows of a few neighbours that needn't hold a whole key in one task.
+
+    Adds ``block`` and ``own``. A block also gets copies (``own`` false) of the ``before`` rows
+    ahead of it and the ``after`` rows behind it: window by key and ``block``, then keep own rows.
+    """
+    if max(before, after) > size:
+        raise ValueError("a block must be as long as the neighbourhood")
+    at = F.col(seq) - 1
+    home, place = F.floor(at / size), at % size
+    blocks = F.array(home, F.when(place >= size - before, home + 1), F.when(place < after, home - 1))
+    spread = df.withColumn("block", F.explode(F.array_compact(blocks)))
+    return spread.withColumn("own", F.col("block") == home)

@@ -3,8 +3,8 @@ and approximate quantiles.
 
 Rows arrive in no order, with exact repeats (collapsed first) and late corrections that
 repeat a quote key with a different price (kept as separate rows unless the job
-quarantines them). Every window is partitioned by ticker (or ticker and year), so one
-ticker's history is sorted in one task and tickers run in parallel.
+quarantines them). One ticker may hold most quotes, so no window sees all quotes of a
+ticker: positions and running totals come from sums per day, ranks from counts per price.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.ordering import value_positions
 from kestrel.operators.profiling import approx_quantiles
-from kestrel.operators.windows import average_rank_pct
+from kestrel.operators.sequences import in_blocks
 from kestrel.runtime import fresh_dir
 from kestrel.sources.tables import SCHEMAS, read_table
 
@@ -60,8 +61,9 @@ FROM d GROUP BY ticker, exchange, year
 def price_rank_pct(spark: SparkSession, root: str) -> DataFrame:
     """Average-rank percentile of each price within its ticker and year."""
     df = _distinct_prices(spark, root)
-    out = average_rank_pct(df, "price", ["ticker", "year"], out="pct")
-    return out.select("ticker", "exchange", "date", "period", "year", "price", "pct")
+    ranks = value_positions(df, "price", ["ticker", "year"])
+    ranks = ranks.select("ticker", "year", "price", ((F.col("before") + (F.col("cnt") + 1) / 2) / F.col("n")).alias("pct"))
+    return df.join(ranks, ["ticker", "year", "price"], "left").select("ticker", "exchange", "date", "period", "year", "price", "pct")
 
 
 PRICE_RANK_PCT_SQL = """
@@ -75,42 +77,65 @@ FROM d
 """
 
 
+def _places(quotes: DataFrame) -> DataFrame:
+    """Quotes with ``seq`` (position within the ticker), ``pair_seq`` (position within ticker and
+    exchange, latest day first), ``volume_so_far`` and the ticker's totals."""
+    within = [F.col(c).asc_nulls_first() for c in ("period", "price", "trade_vol")]
+    day = Window.partitionBy("ticker", "date").orderBy(F.col("exchange").asc_nulls_first(), *within)
+    placed = quotes.select(
+        "*", F.row_number().over(day).alias("in_day"),
+        F.sum("trade_vol").over(day.rowsBetween(Window.unboundedPreceding, 0)).alias("day_volume"),
+        F.row_number().over(Window.partitionBy("ticker", "date", "exchange").orderBy(*within)).alias("in_pair_day"),
+    )
+    ticker = Window.partitionBy("ticker")
+    earlier = ticker.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    sums = quotes.groupBy("ticker", "date").agg(F.count("*").alias("n"), F.sum("trade_vol").alias("volume"), F.count("trade_vol").alias("n_volumes"))
+    days = sums.select(
+        "ticker", "date", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"), F.sum("volume").over(earlier).alias("volume_before"),
+        F.sum("n").over(ticker).alias("n_quotes"), F.sum("volume").over(ticker).alias("total_vol"), F.sum("n_volumes").over(ticker).alias("n_volumes"),
+    )
+    later = Window.partitionBy("ticker", "exchange").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    pair_days = quotes.groupBy("ticker", "exchange", "date").agg(F.count("*").alias("n"))
+    pair_days = pair_days.select("ticker", "exchange", "date", F.coalesce(F.sum("n").over(later), F.lit(0)).alias("n_later"))
+    return placed.join(days, ["ticker", "date"]).join(pair_days, ["ticker", "exchange", "date"]).withColumns({
+        "seq": F.col("n_before") + F.col("in_day"),
+        "pair_seq": F.col("n_later") + F.col("in_pair_day"),
+        "volume_so_far": F.coalesce(F.col("volume_before") + F.col("day_volume"), "volume_before", "day_volume"),
+    })
+
+
 def price_window_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Row numbers, neighbouring prices, percentile rank, rolling and cumulative volume,
     per-ticker totals and a 20-row moving average."""
     df = _distinct_prices(spark, root)
-    order = [F.col(c).asc_nulls_first() for c in ("date", "exchange", "period", "price", "trade_vol")]
-    reverse = [F.col(c).desc_nulls_last() for c in ("date", "exchange", "period", "price", "trade_vol")]
-    w = Window.partitionBy("ticker").orderBy(*order)
-    w_rev = Window.partitionBy("ticker").orderBy(*reverse)
-    w_ex = Window.partitionBy("ticker", "exchange").orderBy(
-        F.col("date").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in ("period", "price", "trade_vol")]
-    )
-    w_year = Window.partitionBy("ticker", "year")
-    w_year_price = w_year.orderBy(F.col("price").asc_nulls_last())
-    w_all = Window.partitionBy("ticker")
-    n_year = F.count("price").over(w_year)
-    perc = F.when(
-        F.col("price").isNotNull(),
-        F.when(n_year > 1, (F.rank().over(w_year_price) - 1) / (n_year - 1)).otherwise(F.lit(0.0)),
+    ranks = value_positions(df, "price", ["ticker", "year"])
+    rank = F.when(F.col("n") > 1, F.col("before") / (F.col("n") - 1)).otherwise(0.0)
+    placed = _places(df).join(ranks.select("ticker", "year", "price", rank.alias("perc_price")), ["ticker", "year", "price"], "left")
+    w = Window.partitionBy("ticker", "block").orderBy("seq")
+    near = in_blocks(placed, "seq", before=19, after=1).select(
+        "*",
+        F.lag("price").over(w).alias("last_day_px"),
+        F.lead("price").over(w).alias("next_day_px"),
+        F.sum("trade_vol").over(w.rowsBetween(-3, 0)).alias("volume_3day"),
+        F.avg("price").over(w.rowsBetween(-19, 0)).alias("ma20"),
     )
-    return df.select(
+    return near.where("own").select(
         "ticker",
         "exchange",
         "date",
         "period",
         "price",
         "trade_vol",
-        F.row_number().over(w_rev).cast("int").alias("days_lookback"),
-        F.row_number().over(w_ex).cast("int").alias("example_2"),
-        F.lag("price").over(w).alias("last_day_px"),
-        F.lead("price").over(w).alias("next_day_px"),
-        perc.cast("double").alias("perc_price"),
-        F.sum("trade_vol").over(w.rowsBetween(-3, 0)).cast("bigint").alias("volume_3day"),
-        F.sum("trade_vol").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias("cum_total_vol"),
-        F.avg("price").over(w.rowsBetween(-19, 0)).alias("ma20"),
-        F.sum("trade_vol").over(w_all).cast("bigint").alias("total_vol"),
-        F.avg("trade_vol").over(w_all).alias("avg_trade_vol"),
+        (F.col("n_quotes") - F.col("seq") + 1).cast("int").alias("days_lookback"),
+        F.col("pair_seq").cast("int").alias("example_2"),
+        "last_day_px",
+        "next_day_px",
+        "perc_price",
+        "volume_3day",
+        F.col("volume_so_far").alias("cum_total_vol"),
+        "ma20",
+        "total_vol",
+        F.try_divide("total_vol", "n_volumes").alias("avg_trade_vol"),
     )
 
 
