@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,18 +48,12 @@ def hashed_term_counts(
 
 
 def hashing_tf(df: DataFrame, text: str, num_features: int = 200, sep: str = " ", out: str = "features") -> DataFrame:
-    """Term-count vectors of ``num_features`` hashed (md5) buckets, one per row.
+    """Sparse term-count vectors of ``num_features`` hashed buckets, one per row.
 
-    Each token's bucket is computed once; a single ``aggregate`` pass over the buckets adds
-    one to the matching slot of a zero array, which becomes an ML vector. No Python runs
-    per row and no shuffle is needed.
+    Tokens are ``text`` split on ``sep`` with empty tokens dropped, case kept.
     """
-    buckets = F.transform(tokens(text, sep), lambda t: md5_bucket(t, num_features))
-    zero = F.array_repeat(F.lit(0.0), num_features)
-    counts = F.aggregate(
-        buckets, zero, lambda acc, b: F.transform(acc, lambda x, i: F.when(i == b, x + 1.0).otherwise(x))
-    )
-    return df.withColumn(out, array_to_vector(counts))
+    hashed = HashingTF(inputCol="_tokens", outputCol=out, numFeatures=num_features)
+    return hashed.transform(df.withColumn("_tokens", tokens(text, sep))).drop("_tokens")
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features", fill: float | None = 0.0) -> DataFrame:

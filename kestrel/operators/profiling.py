@@ -69,9 +69,10 @@ def _long_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
 
 
 def _to_wide(long: DataFrame, cols: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per summary of ``order``, also where no column has a value for it."""
     wide = long.groupBy("summary").pivot("column", list(cols)).agg(F.first("value"))
-    rank = F.array_position(F.array(*[F.lit(s) for s in order]), F.col("summary"))
-    return wide.orderBy(rank).select("summary", *[F.col(c).cast("double").alias(c) for c in cols])
+    rows = long.sparkSession.createDataFrame(list(enumerate(order)), "place int, summary string")
+    return rows.join(wide, "summary", "left").orderBy("place").select("summary", *[F.col(c).cast("double").alias(c) for c in cols])
 
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:

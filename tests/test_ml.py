@@ -11,6 +11,8 @@ from kestrel.ml.calibrate import calibrate_sigmoid, predict_probability
 from kestrel.ml.classify import text_classifier
 from kestrel.ml.cluster import centres_array, assign_clusters, fit_kmeans, to_vectors, wssse_by_prefix
 from kestrel.ml.metrics import binary_report, classification_report, confusion_matrix, threshold_sweep
+from kestrel.operators.profiling import describe_percentiles
+from kestrel.plans.mail import spam_classifier
 
 
 def test_kmeans_recovers_planted_clusters(spark):
@@ -79,3 +81,16 @@ def test_text_classifier_separates_planted_classes(spark):
     _, scored = text_classifier(df, "body", "label", "line_id")
     acc = scored.where("split = 'test'").agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     assert acc > 0.95
+
+
+def test_spam_filter_is_right_on_nine_of_ten_held_out_messages(spark, tables):
+    split = {r.split: r for r in spam_classifier(spark, f"{tables}/sf0.1").collect()}
+    assert split["test"].n_rows >= 2000 and split["test"].accuracy >= 0.9
+
+
+def test_summaries_keep_their_rows_without_any_value(spark):
+    empty = spark.createDataFrame([(None, None)], "a double, b int")
+    deciles = describe_percentiles(empty, ["a", "b"], deciles=True).collect()
+    assert [tuple(r) for r in deciles] == [(f"{p}%", None, None) for p in range(0, 101, 10)]
+    summary = [r.summary for r in describe_percentiles(empty, ["a", "b"]).collect()]
+    assert summary == ["count", "mean", "stddev", "min", "25%", "50%", "75%", "max"]
