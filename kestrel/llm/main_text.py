@@ -43,12 +43,14 @@ SIBLING_SHARE = 0.2
 
 
 class Node:
-    """An element: its parent, its points and the children that hold text blocks."""
+    """An element: its parent, the nearest block around it, its points and the children that hold text blocks."""
 
-    __slots__ = ("tag", "parent", "skipped", "points", "parts", "linked")
+    __slots__ = ("tag", "parent", "holder", "skipped", "points", "parts", "linked")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool, linked: bool) -> None:
         self.tag, self.parent, self.skipped, self.linked = tag, parent, skipped, linked
+        # inline and unknown elements hold no blocks themselves
+        self.holder = parent if parent is None or parent.tag in BLOCKS else parent.holder or parent
         self.points = 0.0
         self.parts: list[Node | str] = []
 
@@ -65,18 +67,16 @@ class PageTree(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.pending).split())
         if text:
-            holder = self.at
-            while holder.tag not in BLOCKS and holder.parent:
-                holder = holder.parent
+            holder = self.at if self.at.tag in BLOCKS else self.at.holder or self.at
             holder.parts.append(text)
             points = (1 + text.count(",") + len(text) / 100) * (1 - min(1.0, self.link_chars / len(text)))
             share = 1.0
-            if holder.tag in ("p", "li", "td", "pre", "blockquote", "dd", "h1", "h2", "h3", "h4", "h5", "h6") and holder.parent:
+            if holder.tag in ("p", "li", "td", "pre", "blockquote", "dd", "h1", "h2", "h3", "h4", "h5", "h6") and holder.holder:
                 holder.points += points
-                holder = holder.parent
+                holder = holder.holder
             while holder and share > 0.2:
                 holder.points += share * points
-                holder, share = holder.parent, share / 2
+                holder, share = holder.holder, share / 2
         self.pending, self.link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -97,10 +97,7 @@ class PageTree(HTMLParser):
         unlikely = tag not in ("html", "body", "article", "main") and (hidden or bool(UNLIKELY.search(marks)))
         node = Node(tag, self.at, self.at.skipped or tag in SKIPPED or unlikely, self.at.linked or tag == "a")
         if not node.skipped and tag in BLOCKS:
-            holder = self.at
-            while holder.tag not in BLOCKS and holder.parent:
-                holder = holder.parent
-            holder.parts.append(node)
+            node.holder.parts.append(node)
         self.at = node
 
     def handle_endtag(self, tag: str) -> None:
@@ -155,9 +152,9 @@ def main_text(html: str) -> str:
     best = max(_nodes(page.root), key=lambda n: n.points)
     if best.points <= 0:
         return ""
-    if best.parent is None or best.tag in ("html", "body"):
+    if best.holder is None or best.tag in ("html", "body"):
         return "\n".join(_blocks(best))
-    siblings = [p for p in best.parent.parts if p is best or isinstance(p, Node) and p.points >= max(1.0, SIBLING_SHARE * best.points)]
+    siblings = [p for p in best.holder.parts if p is best or isinstance(p, Node) and p.points >= max(1.0, SIBLING_SHARE * best.points)]
     return "\n".join(block for node in siblings for block in _blocks(node))
 
 

@@ -22,6 +22,13 @@ def test_clutter_is_left_out():
     )
 
 
+def test_articles_in_inline_and_unknown_elements():
+    for around in ("<app-root>{}</app-root>", "<b>{}", "<font><span>{}", "<x-a><x-b>{}</x-b></x-a>"):
+        page = "<body>" + around.format("<article><p>long text, with commas</p><p>and more, of it</p></article>") + "</body>"
+        assert main_text(page) == "long text, with commas\nand more, of it", around
+    assert main_text("<div><x-a><p>one, two, three</p><p>four, five, six</p></x-a></div>") == "one, two, three\nfour, five, six"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain, text"), (3, "u", "plain, text"), (4, "u", "<p>cut <b>off &amp; here</p><p class="),
             (5, "u", "<nav>only a menu</nav>"), (None, "u", "<div>" * 20_000 + "deep" + "</div>" * 20_000), (6, "u", "<p>" + "a, b " * 200_000)]
