@@ -9,8 +9,9 @@ bounded length. The field is trained here on the spans that the patterns find.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -127,8 +128,9 @@ def features(text: str, start: int, end: int) -> list[float]:
 
 @dataclass(frozen=True)
 class Zone:
-    """Candidate spans of one zone: atom bounds, features, and code points."""
+    """Candidate spans of a zone or a part of it: atom bounds within the part, features, and code points."""
 
+    first: int
     atoms: int
     spans: list[tuple[int, int]]
     places: list[tuple[int, int]]
@@ -136,18 +138,22 @@ class Zone:
 
 
 def candidates(text: str, start: int, end: int) -> Iterator[Zone]:
-    """The zone's candidate spans, in parts of bounded size for a very long one."""
+    """The zone's candidate spans, in parts of bounded size for a very long one.
+
+    A part holds the spans that begin in its first ``20 * LONGEST`` atoms and reaches far enough
+    for the longest of them, so each span of the zone is in exactly one part.
+    """
     atoms = [m.span() for m in _ATOM.finditer(text, start, end)]
     for first in range(0, len(atoms), 20 * LONGEST):
-        part = atoms[first : first + 20 * LONGEST]
+        part = atoms[first : first + 21 * LONGEST - 1]
         spans = [
             (i, j)
-            for i in range(len(part))
+            for i in range(min(20 * LONGEST, len(part)))
             for j in range(i + 1, min(i + LONGEST, len(part)) + 1)
             if not text[part[i][0]].isspace() and not text[part[j - 1][0]].isspace()
         ]
         places = [(part[i][0], part[j - 1][1]) for i, j in spans]
-        yield Zone(len(part), spans, places, np.array([features(text, *p) for p in places], float))
+        yield Zone(first, len(part), spans, places, np.array([features(text, *p) for p in places], float))
 
 
 def _marginals(zone: Zone, scores: np.ndarray) -> np.ndarray:
@@ -208,30 +214,54 @@ def fit_field(texts: list[str], rounds: int = 60) -> np.ndarray:
     return weights
 
 
-def best_spans(zone: Zone, weights: np.ndarray) -> list[Span]:
-    """The most probable non-overlapping spans of a zone, each worth ``MARGIN`` at least."""
-    if not zone.spans:
-        return []
-    scores = zone.features @ weights - MARGIN
-    kinds, gains = scores.argmax(axis=1), scores.max(axis=1)
-    best, back = np.zeros(zone.atoms + 1), [-1] * (zone.atoms + 1)
-    for end, i in sorted((zone.spans[i][1], i) for i in np.flatnonzero(gains > 0)):
-        # spans come by end, so what lies before is settled up to the last end seen
-        start = zone.spans[i][0]
-        if best[: start + 1].max() + gains[i] > best[: end + 1].max():
-            best[end], back[end] = best[: start + 1].max() + gains[i], i
-    spans, end = [], int(best.argmax())
-    while best[end] > 0:
-        i = back[end]
-        spans.append((int(kinds[i]), *zone.places[i]))
-        end = int(best[: zone.spans[i][0] + 1].argmax())
+def best_spans(zone: Zone, weights: np.ndarray, later: Iterable[Zone] = ()) -> list[Span]:
+    """The most probable non-overlapping spans of a zone, each worth ``MARGIN`` at least.
+
+    ``later`` are the further parts of a long zone; only one part's features are held at a time.
+    """
+    best: list[float] = [0.0]
+    back: list[tuple[int, Span] | None] = [None]
+    at = 0
+
+    def settle(end: int) -> None:
+        """Spans come by start, so what ends up to the next start is final."""
+        nonlocal at
+        while at < end:
+            at += 1
+            if best[at - 1] >= best[at]:
+                best[at], back[at] = best[at - 1], None
+
+    for part in chain([zone], later):
+        more = part.first + part.atoms + 1 - len(best)
+        best += [0.0] * more
+        back += [None] * more
+        if not part.spans:
+            continue
+        scores = part.features @ weights - MARGIN
+        kinds, gains = scores.argmax(axis=1), scores.max(axis=1)
+        for i in np.flatnonzero(gains > 0):
+            start, end = (part.first + x for x in part.spans[i])
+            settle(start)
+            if best[start] + gains[i] > best[end]:
+                best[end], back[end] = best[start] + float(gains[i]), (start, (int(kinds[i]), *part.places[i]))
+    settle(len(best) - 1)
+    spans, end = [], len(best) - 1
+    while end > 0:
+        if step := back[end]:
+            end = step[0]
+            spans.append(step[1])
+        else:
+            end -= 1
     return spans
 
 
 def all_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     """Pattern spans, and those with the field's additions, both by kind and start."""
     base = pattern_spans(text)
-    added = [s for zone in zones(text, base) for part in candidates(text, *zone) for s in best_spans(part, weights)]
+    added: list[Span] = []
+    for zone in zones(text, base):
+        parts = candidates(text, *zone)
+        added += best_spans(next(parts), weights, parts)
     return base, sorted(base + added)
 
 

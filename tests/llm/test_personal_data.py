@@ -40,6 +40,15 @@ def test_the_field_adds_national_phone_numbers_only(weights):
         assert find(clean) == [], clean
 
 
+def test_long_lists_of_numbers_are_found_whole(weights):
+    for line in ("{}. (743) 555-{}", "({1}) 743-555-{1}"):
+        rows = [line.format(i, 3800 + i) for i in range(1, 400)]
+        alone = [row[a:b] for row in rows for _, a, b in pd.all_spans(row, weights)[1]]
+        text = "\n".join(rows)
+        assert [text[a:b] for _, a, b in pd.all_spans(text, weights)[1]] == alone, line
+    assert pd.masked(text := "\n".join(f"{i}. (743) 555-{3800 + i}" for i in range(1, 400)), pd.all_spans(text, weights)[1]).count("[phone]") == 399
+
+
 def test_best_spans_are_optimal(weights):
     """Compare the dynamic program with trying every set of spans."""
     text = "x 743 555-3824 (12) 1.2"
