@@ -1,9 +1,8 @@
 """Language-model scores from a compact bigram trie.
 
-Counting and pruning run as Spark aggregates over all training documents. The model is
+Counting runs as Spark aggregates over all training documents. The model is
 written in parts by context word. A part has two levels of sorted keys in Elias-Fano form:
-words, and under each word the successors seen twice or more, found by a search within the
-context's range. Probabilities are interpolated with the level below and kept in 16 bits.
+words, and below them every bigram, its context in the upper half of the key. Probabilities are interpolated with the level below and kept in 16 bits.
 Executors map the files into memory, so workers on a machine share one copy.
 """
 
@@ -25,7 +24,7 @@ from kestrel.llm.texts import fold, mix, texts_of, word_hashes
 from kestrel.runtime import fresh_dir, pinned
 from kestrel.sources.tables import read_table
 
-#: Taken off each kept bigram count and given to the unigram distribution.
+#: Taken off each bigram count and given to the unigram distribution.
 DISCOUNT = 0.75
 #: Added to each word count.
 SMOOTHING = 0.1
@@ -187,7 +186,7 @@ def train_trie(docs: DataFrame, path: str) -> tuple[DataFrame, int, int]:
     """
     counted = texts_of(docs).select("text").mapInArrow(_counted, "level byte, key long, n int")
     begins = docs.groupBy().count().select(F.lit(1).cast("byte").alias("level"), F.lit(int(BEGIN.view(np.int64))).alias("key"), F.col("count").alias("n"))
-    summed = counted.groupBy("level", "key").agg(F.sum("n").alias("n")).where("level = 1 OR n > 1")
+    summed = counted.groupBy("level", "key").agg(F.sum("n").alias("n"))
     counts = pinned(summed, "ngram-counts")
     total, distinct, rows = counts.agg(F.sum(F.when(F.col("level") == 1, F.col("n"))), F.count_if(F.col("level") == 1), F.count("*")).first()
     bits = max(1, (rows // PART_ROWS).bit_length())

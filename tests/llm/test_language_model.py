@@ -39,6 +39,16 @@ def test_probabilities_add_up_to_one(spark, tmp_path):
     assert lm.score_texts(asked, *untrained).count() == 5
 
 
+def test_word_pairs_seen_once_count(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a c"), (3, "d c")], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "a b"), (2, "d b")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm.score_texts(asked, *lm.train_trie(docs, str(tmp_path / "lm"))).collect()}
+    # 9 tokens with the ends, 5 distinct; each pair seen n times has (n - 0.75) / count of its context
+    p = lambda n: (n + 0.1) / (9 + 0.1 * 6)
+    first = 1.25 / 3 + 1.5 / 3 * p(2)
+    assert math.isclose(got[1], math.log10(first * (0.25 / 2 + 0.75 * p(1)) * (0.25 + 0.75 * p(3))), abs_tol=1e-3)
+
+
 def test_documents(spark, tables):
     root = os.path.join(tables, "sf0.01")
     docs = {r.doc_id: words(r.text) for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
