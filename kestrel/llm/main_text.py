@@ -3,7 +3,8 @@
 Every text block passes points to its ancestors: one for itself, one per comma and one per
 100 characters, less its share of link text. The container with the most points is the
 article; siblings with a good score of their own belong to it. Parts that are never article
-text (menus, forms, adverts, comments of readers ...) are left out of the tree.
+text (menus, forms, adverts, comments of readers ...) are left out of the tree. Those known only
+by a name are left out once the whole page is read, unless the article is inside.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +32,20 @@ UNLIKELY = re.compile(
     r"|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names that say what an element has around or beside it, or that it heads an article.
+HARMLESS = re.compile(r"(?<![^\s_-])(?:(?:has|with|without|no)[_-]\S*|(?:entry|post|article|story|content)[_-]+header(?!\S))", re.IGNORECASE)
+HEADER = re.compile(r"(?<![^\s_-])header(?![^\s_-])", re.IGNORECASE)
+#: Names of texts beside the article, which may be longer than it.
+BESIDE = re.compile(r"(?<![^\s_-])(?:comments?|disqus|related|cookies?|consent)(?![^\s_-])", re.IGNORECASE)
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article blockquote body br caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Elements within a line of text.
+INLINE = frozenset(
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an opening tag of the same kind closes, and the ancestors that stop the search.
 SELF_CLOSING = {"p": BLOCKS - {"p", "br", "hr"}, "li": {"ul", "ol"}, "td": {"tr", "table"}, "tr": {"table"}, "dd": {"dl"}, "dt": {"dl"}, "option": {"select"}}
@@ -42,17 +53,37 @@ SELF_CLOSING = {"p": BLOCKS - {"p", "br", "hr"}, "li": {"ul", "ol"}, "td": {"tr"
 SIBLING_SHARE = 0.2
 
 
+class Block(NamedTuple):
+    text: str
+    points: float
+
+
 class Node:
     """An element: its parent, the nearest block around it, its points and the children that hold text blocks."""
 
-    __slots__ = ("tag", "parent", "holder", "skipped", "points", "parts", "linked")
+    __slots__ = ("tag", "parent", "holder", "block", "dropped", "skipped", "unlikely", "beside", "inner", "points", "parts", "linked")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool, linked: bool) -> None:
-        self.tag, self.parent, self.skipped, self.linked = tag, parent, skipped, linked
-        # inline and unknown elements hold no blocks themselves
-        self.holder = parent if parent is None or parent.tag in BLOCKS else parent.holder or parent
+    def __init__(self, tag: str, parent: Node | None = None, marks: str = "", hidden: bool = False) -> None:
+        self.tag, self.parent = tag, parent
         self.points = 0.0
-        self.parts: list[Node | str] = []
+        self.parts: list[Node | Block] = []
+        # inline and unknown elements hold no blocks themselves
+        self.holder = parent if parent is None or parent.block else parent.holder or parent
+        body = tag in ("article", "main")
+        within = parent is not None and parent.inner
+        self.inner = within or body
+        self.linked = tag == "a" or parent is not None and parent.linked
+        marks = HARMLESS.sub(" ", marks)
+        if within:
+            marks = HEADER.sub("", marks)
+        named = not body and tag not in ("html", "body")
+        self.unlikely = named and bool(UNLIKELY.search(marks))
+        self.beside = self.unlikely and bool(BESIDE.search(marks)) or parent is not None and parent.beside
+        own_header = tag == "header" and within
+        self.dropped = parent is not None and parent.dropped or tag in SKIPPED and not own_header or named and hidden
+        self.block = tag in BLOCKS or own_header or self.unlikely and tag not in INLINE
+        # an unlikely element within a line has no text, but an article may follow if it is never closed
+        self.skipped = self.dropped or not body and (parent is not None and parent.skipped or self.unlikely and tag in INLINE)
 
 
 class PageTree(HTMLParser):
@@ -60,23 +91,16 @@ class PageTree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Node("html", None, False, False)
+        self.root = self.at = Node("html")
         self.pending: list[str] = []
         self.link_chars = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.pending).split())
         if text:
-            holder = self.at if self.at.tag in BLOCKS else self.at.holder or self.at
-            holder.parts.append(text)
+            holder = self.at if self.at.block else self.at.holder or self.at
             points = (1 + text.count(",") + len(text) / 100) * (1 - min(1.0, self.link_chars / len(text)))
-            share = 1.0
-            if holder.tag in ("p", "li", "td", "pre", "blockquote", "dd", "h1", "h2", "h3", "h4", "h5", "h6") and holder.holder:
-                holder.points += points
-                holder = holder.holder
-            while holder and share > 0.2:
-                holder.points += share * points
-                holder, share = holder.holder, share / 2
+            holder.parts.append(Block(text, points))
         self.pending, self.link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -94,9 +118,9 @@ class PageTree(HTMLParser):
             self.at = self.at.parent or self.root
         marks = " ".join(v for k, v in attrs if k in ("id", "class", "role") and v)
         hidden = any(k == "hidden" or k == "style" and v and re.search(r"display\s*:\s*none", v) for k, v in attrs)
-        unlikely = tag not in ("html", "body", "article", "main") and (hidden or bool(UNLIKELY.search(marks)))
-        node = Node(tag, self.at, self.at.skipped or tag in SKIPPED or unlikely, self.at.linked or tag == "a")
-        if not node.skipped and tag in BLOCKS:
+        node = Node(tag, self.at, marks, hidden)
+        if node.block and not node.dropped:
+            self._end_block()
             node.holder.parts.append(node)
         self.at = node
 
@@ -105,10 +129,12 @@ class PageTree(HTMLParser):
             self._end_block()
         node = self.at
         while node.parent and node.tag != tag:
-            if node.tag in SKIPPED and tag not in ("body", "html"):
+            if node.tag in SKIPPED and node.dropped and tag not in ("body", "html"):
                 return
             node = node.parent
         if node.parent:
+            if node.block:
+                self._end_block()
             self.at = node.parent
 
     def handle_data(self, data: str) -> None:
@@ -127,11 +153,11 @@ class PageTree(HTMLParser):
 
 
 def _blocks(node: Node) -> Iterator[str]:
-    stack: list[Node | str] = [node]
+    stack: list[Node | Block] = [node]
     while stack:
         part = stack.pop()
-        if isinstance(part, str):
-            yield part
+        if isinstance(part, Block):
+            yield part.text
         else:
             stack.extend(reversed(part.parts))
 
@@ -144,11 +170,48 @@ def _nodes(root: Node) -> Iterator[Node]:
         stack.extend(p for p in reversed(node.parts) if isinstance(p, Node))
 
 
+def _leave_out_unlikely(root: Node) -> None:
+    """Take elements with unlikely names out of the tree, but for those around the page's article
+    and those with most of its text."""
+    nodes = [*_nodes(root)]
+    if not any(n.unlikely for n in nodes):
+        return
+    text = dict.fromkeys(nodes, 0.0)
+    for node in reversed(nodes):
+        text[node] += sum(p.points for p in node.parts if isinstance(p, Block))
+        if node.holder and not (node.unlikely and node.beside):
+            text[node.holder] += text[node]
+    article = max((n for n in nodes if n.tag in ("article", "main")), key=lambda n: (not n.beside, text[n]), default=root)
+    kept = {n for n in _nodes(article) if not n.beside and 2 * text[n] > text[article]}
+    around: Node | None = article
+    while around:
+        kept.add(around)
+        around = around.holder
+    for node in nodes:
+        node.parts = [p for p in node.parts if isinstance(p, Block) or not p.unlikely or p in kept]
+
+
+def _score(root: Node) -> None:
+    """Pass the points of every block to the elements around it."""
+    for node in _nodes(root):
+        for part in node.parts:
+            if isinstance(part, Block):
+                holder, share = node, 1.0
+                if node.tag in ("p", "li", "td", "pre", "blockquote", "dd", "h1", "h2", "h3", "h4", "h5", "h6") and node.holder:
+                    node.points += part.points
+                    holder = node.holder
+                while holder and share > 0.2:
+                    holder.points += share * part.points
+                    holder, share = holder.holder, share / 2
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, joined by newlines; empty if there is none."""
     page = PageTree()
     page.feed(html)
     page.close()
+    _leave_out_unlikely(page.root)
+    _score(page.root)
     best = max(_nodes(page.root), key=lambda n: n.points)
     if best.points <= 0:
         return ""

@@ -29,6 +29,18 @@ def test_articles_in_inline_and_unknown_elements():
     assert main_text("<div><x-a><p>one, two, three</p><p>four, five, six</p></x-a></div>") == "one, two, three\nfour, five, six"
 
 
+def test_names_of_clutter_around_or_in_the_article():
+    article = "<article><p>long text, with commas</p><p>and more, of it</p></article>"
+    text = "long text, with commas\nand more, of it"
+    for name in ("layout has-sidebar", "row with-sidebar", "sidebar-layout", "page widget"):
+        assert main_text(f'<div class="{name}">{article}<div class="related"><article>Another, one</article></div></div>') == text, name
+        assert main_text(f'<div class="{name}"><p>long text, with commas</p><p>and more, of it</p></div><p>x</p>').startswith(text), name
+        assert main_text(f'<x-page class="{name}">{article}</x-page><div id="comments"><article>{"great, " * 90}</article></div>') == text, name
+    assert main_text(f'<span class="share">Share{article}') == text
+    for head in ('<div class="entry-header"><h1>Title</h1></div>', "<header><h1>Title</h1></header>", '<div class="header"><h1>Title</h1></div>'):
+        assert main_text(article.replace("<article>", "<article>" + head)) == "Title\n" + text, head
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain, text"), (3, "u", "plain, text"), (4, "u", "<p>cut <b>off &amp; here</p><p class="),
             (5, "u", "<nav>only a menu</nav>"), (None, "u", "<div>" * 20_000 + "deep" + "</div>" * 20_000), (6, "u", "<p>" + "a, b " * 200_000)]
