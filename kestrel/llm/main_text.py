@@ -2,7 +2,8 @@
 
 Every text block passes points to its ancestors: one for itself, one per comma and one per
 100 characters, less its share of link text. The container with the most points is the
-article; siblings with a good score of their own belong to it. Parts that are never article
+article, or lies in the article or main element that is it, which is then kept whole. Elsewhere its
+headings, bare text and siblings that aren't mostly links belong to it. Parts that are never article
 text (menus, forms, adverts, comments of readers ...) are left out of the tree. Those known only
 by a name are left out once the whole page is read, unless the article is inside.
 """
@@ -49,13 +50,15 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an opening tag of the same kind closes, and the ancestors that stop the search.
 SELF_CLOSING = {"p": BLOCKS - {"p", "br", "hr"}, "li": {"ul", "ol"}, "td": {"tr", "table"}, "tr": {"table"}, "dd": {"dl"}, "dt": {"dl"}, "option": {"select"}}
-#: A sibling of the best container is kept from this share of its points on.
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: A sibling of an article element is kept from this share of the best container's points on.
 SIBLING_SHARE = 0.2
 
 
 class Block(NamedTuple):
     text: str
     points: float
+    link_chars: int
 
 
 class Node:
@@ -100,7 +103,7 @@ class PageTree(HTMLParser):
         if text:
             holder = self.at if self.at.block else self.at.holder or self.at
             points = (1 + text.count(",") + len(text) / 100) * (1 - min(1.0, self.link_chars / len(text)))
-            holder.parts.append(Block(text, points))
+            holder.parts.append(Block(text, points, min(self.link_chars, len(text))))
         self.pending, self.link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -152,12 +155,12 @@ class PageTree(HTMLParser):
         self._end_block()
 
 
-def _blocks(node: Node) -> Iterator[str]:
+def _blocks(node: Node | Block) -> Iterator[Block]:
     stack: list[Node | Block] = [node]
     while stack:
         part = stack.pop()
         if isinstance(part, Block):
-            yield part.text
+            yield part
         else:
             stack.extend(reversed(part.parts))
 
@@ -205,6 +208,31 @@ def _score(root: Node) -> None:
                     holder, share = holder.holder, share / 2
 
 
+def _mostly_links(node: Node) -> bool:
+    blocks = [*_blocks(node)]
+    return 2 * sum(b.link_chars for b in blocks) > sum(len(b.text) for b in blocks)
+
+
+def _article(best: Node) -> list[Node | Block]:
+    """The parts of the page that make up the article around its best container."""
+    whole, node = None, best
+    while node:
+        if node.tag in ("article", "main"):
+            whole = node
+        node = node.holder
+    if best.holder is None or best.tag in ("html", "body"):
+        return [best]
+    if whole and (whole.tag == "main" or whole.holder is None):
+        return [whole]
+    if whole:
+        least = max(1.0, SIBLING_SHARE * best.points)
+        return [p for p in whole.holder.parts if p is whole or isinstance(p, Node) and p.points >= least]
+    # an element with nothing beside the container is the same container
+    while best.holder.holder and best.holder.tag != "body" and len(best.holder.parts) == 1:
+        best = best.holder
+    return [p for p in best.holder.parts if p is best or isinstance(p, Block) or p.tag in HEADINGS or not _mostly_links(p)]
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, joined by newlines; empty if there is none."""
     page = PageTree()
@@ -215,10 +243,7 @@ def main_text(html: str) -> str:
     best = max(_nodes(page.root), key=lambda n: n.points)
     if best.points <= 0:
         return ""
-    if best.holder is None or best.tag in ("html", "body"):
-        return "\n".join(_blocks(best))
-    siblings = [p for p in best.holder.parts if p is best or isinstance(p, Node) and p.points >= max(1.0, SIBLING_SHARE * best.points)]
-    return "\n".join(block for node in siblings for block in _blocks(node))
+    return "\n".join(block.text for part in _article(best) for block in _blocks(part))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

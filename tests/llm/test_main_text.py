@@ -41,6 +41,18 @@ def test_names_of_clutter_around_or_in_the_article():
         assert main_text(article.replace("<article>", "<article>" + head)) == "Title\n" + text, head
 
 
+def test_short_parts_of_an_article_are_kept():
+    long = "<p>" + "some words, " * 8 + "more " * 100 + "</p>"
+    parts = f"<h1>Title</h1>Bare text<section>{long * 5}</section><section><p>Short, second part</p></section><p>End</p>"
+    want = ["Title", "Bare text", *[long[3:-4].strip()] * 5, "Short, second part", "End"]
+    links = '<ul><li><a href="/a">Some page</a></li><li><a href="/b">Other page</a></li></ul>'
+    for tag in ("article", "main", "div"):
+        assert main_text(f"<body>{links}<{tag}>{parts}</{tag}>{links}</body>").split("\n") == want, tag
+    assert main_text(f"<body><main><h1>Title</h1><article>{long}</article></main></body>").split("\n") == ["Title", want[2]]
+    wrapped = f"<div><h2>Title</h2><div><div>{long * 5}</div></div>{links}<p>End</p></div>"
+    assert main_text(f"<body>{wrapped}</body>").split("\n") == ["Title", *want[2:7], "End"]
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain, text"), (3, "u", "plain, text"), (4, "u", "<p>cut <b>off &amp; here</p><p class="),
             (5, "u", "<nav>only a menu</nav>"), (None, "u", "<div>" * 20_000 + "deep" + "</div>" * 20_000), (6, "u", "<p>" + "a, b " * 200_000)]
