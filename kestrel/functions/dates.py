@@ -36,3 +36,10 @@ def date_sequence(start: ColumnLike, end: ColumnLike) -> Column:
     """Inclusive array of days; NULL when either bound is NULL."""
     s, e = F.to_date(_col(start)), F.to_date(_col(end))
     return F.when(s <= e, F.sequence(s, e, F.expr("INTERVAL 1 DAY")))
+
+
+def epoch_micros(col: str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp without zone, whatever the session's zone."""
+    c = F.col(col)
+    seconds = F.unix_date(F.to_date(c)).cast("bigint") * 86_400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")

@@ -24,6 +24,7 @@ SCHEMAS: dict[str, str] = {
         "mmsi bigint, name string, timestamplast timestamp_ntz, longitude double, "
         "latitude double, speed double"
     ),
+    "vessel_tracks": "mmsi bigint, reported_at timestamp_ntz, longitude double, latitude double",
     "activity": (
         "user_id bigint, date date, first_login date, sessions int, minutes double, purchase int"
     ),

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "installs", "apps", "mail_lines", "point_lines", "prices", "positions", "activity",
-    "credit", "recalls", "games", "reviews", "ad_spend",
+    "credit", "recalls", "games", "reviews", "ad_spend", "vessel_tracks",
 ]
 
 
