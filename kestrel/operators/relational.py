@@ -67,22 +67,63 @@ def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, dfs)
 
 
-def except_all(a: DataFrame, b: DataFrame) -> DataFrame:
+#: Buckets that rows are hashed to when two tables are compared by digest.
+DIGEST_BUCKETS = 4096
+
+
+def _bucket(cols: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*cols), F.lit(DIGEST_BUCKETS)).cast("int")
+
+
+def bucket_digests(df: DataFrame) -> DataFrame:
+    """One row per bucket of ``df``: its number of rows and a 128-bit digest that doesn't depend on their order.
+
+    Two hashes of each row are added up in halves, so repeated rows count and no sum overflows.
+    Hashes skip NULLs; which columns are NULL is therefore hashed as well.
+    """
+    cols = df.columns
+    missing = [F.isnull(c) for c in cols]
+    hashes = [F.xxhash64(F.lit(seed), *cols, *missing) for seed in (1, 2)]
+    halves = [part for h in hashes for part in (h.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(h, 32))]
+    return df.groupBy(_bucket(cols).alias("_bucket")).agg(
+        F.struct(F.count(F.lit(1)), *[F.sum(part) for part in halves]).alias("_digest")
+    )
+
+
+def differing_rows(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of both tables that lie in buckets whose digests differ; all others match one to one.
+
+    Equal tables shuffle one row per bucket and task, not their rows. Columns are matched by position.
+    """
+    if len(a.columns) != len(b.columns):
+        raise ValueError("tables differ in width")
+    b = b.toDF(*a.columns)
+    ours, theirs = bucket_digests(a), bucket_digests(b).toDF("_bucket", "_other")
+    # at most one row per bucket, so both sides can have a copy
+    differing = F.broadcast(ours.join(theirs, "_bucket", "full").where(~F.col("_digest").eqNullSafe(F.col("_other"))).select("_bucket"))
+    rows = (df.withColumn("_bucket", _bucket(a.columns)).join(differing, "_bucket", "left_semi").drop("_bucket") for df in (a, b))
+    return tuple(rows)
+
+
+def except_all(a: DataFrame, b: DataFrame, mostly_equal: bool = False) -> DataFrame:
     """Multiset difference: a row stored k times in ``a`` and m times in ``b`` appears
-    max(k - m, 0) times. NULLs compare equal."""
+    max(k - m, 0) times. NULLs compare equal.
+
+    With ``mostly_equal`` only rows in buckets with different digests are shuffled, for one more
+    pass over both tables; their columns must have the same types."""
+    if mostly_equal:
+        a, b = differing_rows(a, b)
     return a.exceptAll(b)
 
 
 def frames_compare(a: DataFrame, b: DataFrame) -> DataFrame:
     """One row ``(only_left, only_right, equal)`` comparing two tables as multisets.
 
-    Each side is first counted per distinct row, so the comparison shuffles the distinct
-    rows once instead of replicating copies; NULLs compare equal.
+    Digests per bucket rule out the equal parts. Of the rest, each side is counted per distinct
+    row, so repeated rows aren't shuffled one by one; NULLs compare equal.
     """
     cols = a.columns
-    if len(cols) != len(b.columns):
-        raise ValueError("tables differ in width")
-    b = b.toDF(*cols)
+    a, b = differing_rows(a, b)
     ca = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("_na"))
     cb = b.groupBy(*cols).agg(F.count(F.lit(1)).alias("_nb"))
     cond = None
