@@ -15,9 +15,9 @@ def array_mean(col: str | Column) -> Column:
     return F.try_divide(total, F.size(c).cast("double"))
 
 
-def columns_to_map(cols: Sequence[str]) -> Column:
-    """One ``name -> value`` map (values as double) per row."""
-    parts = [F.create_map(F.lit(c), F.col(c).cast("double")) for c in cols]
+def columns_to_map(cols: Sequence[str], value_type: str = "double") -> Column:
+    """One ``name -> value`` map per row, with all values cast to ``value_type``."""
+    parts = [F.create_map(F.lit(c), F.col(c).cast(value_type)) for c in cols]
     return parts[0] if len(parts) == 1 else F.map_concat(*parts)
 
 

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.arrays import columns_to_map, explode_map
 from kestrel.operators.ordering import value_positions
 from kestrel.operators.profiling import approx_quantiles
 from kestrel.operators.sequences import in_blocks
-from kestrel.runtime import fresh_dir
+from kestrel.operators.sketches import sketch_quantiles, span_summaries, value_summaries
+from kestrel.runtime import fresh_dir, pinned
 from kestrel.sources.tables import SCHEMAS, read_table
 
 KEY = ["ticker", "exchange", "date", "period"]
@@ -225,3 +227,47 @@ def unusual_volume_quotes(spark: SparkSession, root: str, accuracy: int = 1000)
     return quotes.join(quartiles, ["ticker", "exchange"]).where(outside).select(
         "ticker", "exchange", "date", "period", "price", "trade_vol", "q1", "q3"
     )
+
+
+def price_month_summaries(quotes: DataFrame) -> DataFrame:
+    """One price summary per ticker and month, to be stored; quotes of later months add rows."""
+    return value_summaries(quotes.withColumn("month", F.trunc("date", "month")), "price", ["ticker", "month"])
+
+
+def price_span_quartiles(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+    """Price quartiles per ticker over the ``months`` that end with each month that has a price.
+
+    Quotes are read once, for the stored monthly summaries; every span is answered from these."""
+    stored = pinned(price_month_summaries(read_table(spark, root, "prices")), "price-months")
+    number = F.year("month") * 12 + F.month("month")
+    spans = span_summaries(stored, ["ticker"], number, months)
+    q = spans.withColumn("q", sketch_quantiles("sketch", (0.25, 0.5, 0.75)))
+    return q.select("ticker", "month", F.col("n").alias("n_prices"), *[F.col("q")[i].alias(c) for i, c in enumerate(("q1", "median", "q3"))])
+
+
+def quote_correction_audit(spark: SparkSession, root: str) -> DataFrame:
+    """For every corrected quote, the columns in which its versions differ and between which values.
+
+    Only quotes with several distinct rows are taken apart into column names and values."""
+    columns = ["year", "price", "trade_vol"]
+    # adding 0.0 makes -0.0 and 0.0 the same text
+    versions = _distinct_prices(spark, root).withColumn("price", F.col("price") + F.lit(0.0))
+    corrected = versions.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_versions")).where("n_versions > 1")
+    entries = explode_map(versions.join(corrected, KEY).select(*KEY, "n_versions", columns_to_map(columns, "string").alias("entries")), "entries", ("column_name", "value"))
+    values = entries.groupBy(*KEY, "n_versions", "column_name", "value").agg(F.lit(1).alias("one"))
+    number = F.col("value").cast("double")
+    audit = values.groupBy(*KEY, "column_name", "n_versions").agg(
+        F.count("value").alias("n_values"), F.bool_or(F.isnull("value")).alias("has_null"), F.min(number).alias("lowest"), F.max(number).alias("highest")
+    )
+    return audit.where(F.col("n_values") + F.col("has_null").cast("int") > 1)
+
+
+QUOTE_CORRECTION_AUDIT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM prices),
+v AS (SELECT *, count(*) OVER (PARTITION BY ticker, exchange, date, period) AS n_versions FROM d),
+u AS (SELECT ticker, exchange, date, period, n_versions, unnest(['year', 'price', 'trade_vol']) AS column_name,
+             unnest([year::DOUBLE, price, trade_vol::DOUBLE]) AS value FROM v WHERE n_versions > 1)
+SELECT ticker, exchange, date, period, column_name, n_versions, count(DISTINCT value) AS n_values, bool_or(value IS NULL) AS has_null,
+       min(value) AS lowest, max(value) AS highest
+FROM u GROUP BY ALL HAVING count(DISTINCT value) + bool_or(value IS NULL)::INT > 1
+"""
