@@ -32,6 +32,37 @@ def json_fields(df: DataFrame, col: str, fields: Sequence[str], names: Sequence[
     return df.select(*others, tup)
 
 
+def _kind(value: Column) -> Column:
+    """The JSON type of a parsed value; 'invalid' for text that could not be parsed."""
+    stored = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    named = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+    kind = F.when(value.isNull(), "invalid")
+    for name, json_name in named.items():
+        kind = kind.when(stored == name, json_name)
+    return kind.otherwise("number")
+
+
+def json_inventory(df: DataFrame, key: str, text: str) -> DataFrame:
+    """Every path in the JSON texts with its types: ``path``, ``type``, ``n_texts`` (distinct ``key`` values with
+    that type there) and ``n_values``.
+
+    No field needs to be known beforehand. '$' is the whole text, a member adds '.' and its name, and
+    any array element adds '[*]'. Text that isn't valid JSON counts as '$' with type 'invalid'. One level
+    of nesting is taken apart at a time, until no text has a deeper one.
+    """
+    level = df.select(F.col(key).alias("key"), F.lit("$").alias("path"), F.try_parse_json(valid_json(F.col(text))).alias("value"))
+    level = level.withColumn("type", _kind(F.col("value")))
+    found = level.select("key", "path", "type")
+    inside = df.sparkSession.tvf.variant_explode(F.col("value").outer()).toDF("place", "name", "inner")
+    while not (nested := level.where(F.col("type").isin("object", "array"))).isEmpty():
+        step = F.when(F.col("name").isNull(), "[*]").otherwise(F.concat(F.lit("."), "name"))
+        level = nested.lateralJoin(inside).select("key", F.concat("path", step).alias("path"), F.col("inner").alias("value"))
+        level = level.withColumn("type", _kind(F.col("value")))
+        found = found.unionByName(level.select("key", "path", "type"))
+    per_text = found.groupBy("path", "type", "key").agg(F.count(F.lit(1)).alias("n"))
+    return per_text.groupBy("path", "type").agg(F.count(F.lit(1)).alias("n_texts"), F.sum("n").alias("n_values"))
+
+
 def json_path(col: str | Column, path: str) -> Column:
     """One value by JSON path as a string; NULL for a missing path or malformed JSON."""
     return F.get_json_object(valid_json(F.col(col) if isinstance(col, str) else col), path)

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import WHITESPACE_CLASS, collapse_whitespace, is_blank, translate_chars
+from kestrel.functions.text import WHITESPACE_CLASS, collapse_whitespace, is_blank, md5_bucket, tokens, translate_chars
 from kestrel.ml.classify import text_classifier
 from kestrel.ml.features import hashed_term_counts, train_test_split
 from kestrel.operators.cleaning import split_by
+from kestrel.operators.correlation import column_correlations, counted_matrix
 from kestrel.runtime import fresh_dir
 from kestrel.sources.tables import SCHEMAS
 
@@ -79,6 +80,25 @@ FROM t WHERE tok <> '' GROUP BY ALL
 """
 
 
+def mail_feature_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of every two of the hashed word features over all messages."""
+    words = F.transform(tokens("body"), lambda word: md5_bucket(word, NUM_FEATURES))
+    found = column_correlations(_messages(spark, root).select(words.alias("buckets")), NUM_FEATURES, counted_matrix("buckets", NUM_FEATURES))
+    return found.select(F.col("a").alias("bucket_a"), F.col("b").alias("bucket_b"), F.round("correlation", 6).alias("correlation"))
+
+
+MAIL_FEATURE_CORRELATION_SQL = f"""
+WITH f AS ({MAIL_HASHED_FEATURES_SQL}),
+m AS (SELECT count(*)::DOUBLE AS n FROM mail_lines WHERE NOT regexp_matches(body, '^[ \\t\\r\\n]*$')),
+b AS (SELECT k::INTEGER AS bucket, coalesce(sum(count), 0)::DOUBLE AS s, coalesce(sum(count * count), 0)::DOUBLE AS ss
+      FROM range({NUM_FEATURES}) r(k) LEFT JOIN f ON f.bucket = k GROUP BY k),
+p AS (SELECT x.bucket AS a, y.bucket AS b, sum(x.count * y.count)::DOUBLE AS xy FROM f x JOIN f y ON x.line_id = y.line_id AND x.bucket < y.bucket GROUP BY 1, 2)
+SELECT i.bucket AS bucket_a, j.bucket AS bucket_b,
+       round((n * coalesce(xy, 0) - i.s * j.s) / nullif(sqrt((n * i.ss - i.s * i.s) * (n * j.ss - j.s * j.s)), 0), 6) AS correlation
+FROM m, b i JOIN b j ON i.bucket < j.bucket LEFT JOIN p ON p.a = i.bucket AND p.b = j.bucket
+"""
+
+
 def mail_train_test_split(spark: SparkSession, root: str) -> DataFrame:
     """Deterministic 80/20 assignment by md5 bucket of ``'42:' || line_id``."""
     msgs = _messages(spark, root)

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.json import json_fields, json_path
+from kestrel.functions.json import json_fields, json_inventory, json_path
 from kestrel.functions.predicates import (
     filter_contains,
     filter_endswith,
@@ -81,6 +81,23 @@ FROM r
 """
 
 
+def recall_json_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every field path in the postal JSON of the recalls, with its types and how many recalls have it."""
+    texts = _unique_recalls(spark, root).select("recall_number", "postal_json")
+    return json_inventory(texts, "recall_number", "postal_json").withColumnRenamed("n_texts", "n_recalls")
+
+
+RECALL_JSON_INVENTORY_SQL = """
+WITH r AS (SELECT DISTINCT recall_number, postal_json FROM recalls),
+v AS (SELECT recall_number, replace(regexp_replace(t.fullkey, '\\[[0-9]+\\]', '[*]', 'g'), '"', '') AS path,
+             CASE t.type WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+                         WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS type
+      FROM (SELECT * FROM r WHERE json_valid(postal_json)), json_tree(postal_json) t
+      UNION ALL SELECT recall_number, '$', 'invalid' FROM r WHERE NOT json_valid(postal_json))
+SELECT path, type, count(DISTINCT recall_number) AS n_recalls, count(*) AS n_values FROM v GROUP BY path, type
+"""
+
+
 def recall_city_filters(spark: SparkSession, root: str) -> DataFrame:
     """Case-sensitive text tests on the city of each report."""
     df = _unique_recalls(spark, root)
