@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.ml.calibrate import calibrate_sigmoid, predict_probability
 from kestrel.ml.classify import text_classifier
-from kestrel.ml.cluster import centres_array, assign_clusters, fit_kmeans, to_vectors, wssse_by_prefix
+from kestrel.ml.cluster import assign_clusters, centres_array, coreset, fit_kmeans, kmeans_sweep, to_vectors, wssse_by_prefix
 from kestrel.ml.metrics import binary_report, classification_report, confusion_matrix, threshold_sweep
 from kestrel.operators.profiling import describe_percentiles
 from kestrel.plans.mail import spam_classifier
@@ -25,6 +25,20 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert found == [(0, 0), (0, 1), (1, 0)]
 
 
+def test_sweep_over_a_coreset_costs_as_little_as_full_fits(spark):
+    rng = np.random.default_rng(1)
+    centres = rng.uniform(0, 1000, (6, 2))
+    at = np.concatenate([c + rng.normal(0, 15, (n, 2)) for c, n in zip(centres, (20_000, 8000, 5000, 900, 60, 9000))])
+    points = spark.createDataFrame([(float(x), float(y)) for x, y in at] + [(None, 1.0)], "x double, y double")
+    sample = coreset(points, ["x", "y"], 1500).toPandas()
+    assert 1200 < len(sample) < 1800 and abs(sample.weight.sum() / len(at) - 1) < 0.05
+    found = {r.k: r.wssse for r in kmeans_sweep(points, ["x", "y"], [5, 6], size=1500).collect()}
+    full = to_vectors(points.dropna(), ["x", "y"]).cache()
+    for k, cost in found.items():
+        assert cost < 1.02 * min(fit_kmeans(full, "features", k, seed).summary.trainingCost for seed in range(1, 5))
+    assert [tuple(r) for r in kmeans_sweep(points.limit(0), ["x", "y"], [3]).collect()] == [(3, 0.0)]
+
+
 def test_fixed_centre_assignment_and_costs(spark):
     pts = spark.createDataFrame([(1, 0, 0), (2, 10, 0), (3, 1, 1), (4, 9, 1), (5, 5, 0)], "line_id long, x long, y long")
     centres = centres_array(pts.orderBy("line_id").limit(2), "line_id", "x", "y")
