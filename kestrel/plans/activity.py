@@ -80,3 +80,37 @@ SELECT user_id, date, sessions,
        sum(minutes) OVER (PARTITION BY user_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS minutes_7
 FROM d
 """
+
+
+def purchase_training_table(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Per user and calendar day, recent activity known by then, and whether the user buys within the next ``days``.
+
+    A user has one row per day, so a window over a user is no longer than the calendar."""
+    activity = _distinct_activity(spark, root)
+    end = activity.agg(F.max("date")).scalar()
+    daily = pad_dates(activity, "user_id", "date", "first_login", ["sessions", "minutes", "purchase"], fill=0)
+    user = Window.partitionBy("user_id").orderBy("date")
+    recent, earlier, later = (user.rowsBetween(*rows) for rows in ((1 - days, 0), (Window.unboundedPreceding, -1), (1, days)))
+    bought = F.col("purchase") == 1
+    table = daily.select(
+        "user_id", "date", F.date_diff("date", "first_login").alias("days_since_login"),
+        F.sum("sessions").over(recent).alias("sessions_7d"), F.sum("minutes").over(recent).alias("minutes_7d"),
+        F.date_diff("date", F.max(F.when(bought, F.col("date"))).over(earlier)).alias("days_since_purchase"),
+        F.coalesce(F.max(bought.cast("int")).over(later), F.lit(0)).alias("buys_next_7d"),
+    )
+    return table.where(F.col("date") <= F.date_sub(end, days))
+
+
+PURCHASE_TRAINING_TABLE_SQL = """
+WITH a AS (SELECT DISTINCT * FROM activity),
+b AS (SELECT min(date) AS lo, max(date) AS hi FROM a),
+s AS (SELECT user_id, min(first_login) AS start FROM a GROUP BY user_id HAVING min(first_login) IS NOT NULL),
+g AS (SELECT user_id, start, CAST(unnest(generate_series(greatest(start, lo), hi - 7, INTERVAL 1 DAY)) AS DATE) AS date FROM s, b WHERE start <= hi - 7),
+r AS (SELECT a.user_id, a.date, a.sessions, a.minutes, a.purchase FROM a JOIN s ON s.user_id = a.user_id AND a.date >= s.start)
+SELECT g.user_id, g.date, (g.date - start)::INTEGER AS days_since_login,
+       coalesce(sum(sessions) FILTER (r.date BETWEEN g.date - 6 AND g.date), 0)::BIGINT AS sessions_7d,
+       coalesce(sum(minutes) FILTER (r.date BETWEEN g.date - 6 AND g.date), 0) AS minutes_7d,
+       (g.date - max(r.date) FILTER (r.date < g.date AND purchase = 1))::INTEGER AS days_since_purchase,
+       coalesce(max(purchase = 1) FILTER (r.date BETWEEN g.date + 1 AND g.date + 7), false)::INTEGER AS buys_next_7d
+FROM g LEFT JOIN r ON r.user_id = g.user_id GROUP BY g.user_id, g.date, start
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.relational import except_all, frames_compare
 from kestrel.operators.sequences import ordered_fill, ordered_sequence
+from kestrel.runtime import pinned
 from kestrel.sources.tables import read_table
 
 ORDER = ["timestamplast", "longitude", "latitude", "speed"]
@@ -60,33 +61,29 @@ FROM d
 """
 
 
-def latest_positions(reports: DataFrame) -> DataFrame:
-    """Per vessel: latest report time, last known longitude, latitude and name, and the
-    number of distinct reports.
+def upsert_latest(table: DataFrame | None, reports: DataFrame) -> DataFrame:
+    """Merge a batch of distinct ``reports`` into the table of latest positions and return it as stored.
 
-    Each "last" is a ``max_by`` over a struct of the vessel order that is NULL where the
-    value is NULL, so the job is one aggregate. The aggregate is associative: merging
-    the result of earlier batches with a new batch (an upsert keyed by mmsi in which the
-    later report wins) gives the same table as processing all reports at once.
+    The table has one row per ``mmsi``. Beside each last known value stands its place in the vessel's order, so
+    the later report wins whichever batch comes first; ``table`` is None for the first batch. Copies of a report
+    must come in the same batch to count once.
     """
-    order = F.struct(*[F.col(c) for c in ORDER])
-
-    def last_known(c: str):
-        return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order))
-
-    distinct = reports.distinct()
-    return distinct.groupBy("mmsi").agg(
-        F.max("timestamplast").alias("timestamplast"),
-        last_known("longitude").alias("longitude"),
-        last_known("latitude").alias("latitude"),
-        last_known("name").alias("name"),
-        F.count(F.lit(1)).cast("bigint").alias("n_reports"),
-    )
+    order = [F.col(c).alias(f"by_{c}") for c in ORDER]
+    values = {c: F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("value"))) for c in ("longitude", "latitude", "name")}
+    rows = reports.select("mmsi", "timestamplast", *[v.alias(c) for c, v in values.items()], F.lit(1).cast("bigint").alias("n_reports"))
+    if table is not None:
+        rows = rows.unionByName(table)
+    latest = [F.max(c).alias(c) for c in ("timestamplast", *values)]
+    return pinned(rows.groupBy("mmsi").agg(*latest, F.sum("n_reports").alias("n_reports")), "latest-positions")
 
 
 def vessel_latest_position(spark: SparkSession, root: str) -> DataFrame:
-    """Each vessel's latest known position with gaps filled from earlier reports."""
-    return latest_positions(read_table(spark, root, "positions"))
+    """Each vessel's latest known position with gaps filled from earlier reports, from a table that takes in
+    all months but the last at once and then the last."""
+    reports = _distinct_positions(spark, root)
+    last = F.trunc("timestamplast", "month") >= F.trunc(reports.agg(F.max("timestamplast")).scalar(), "month")
+    table = upsert_latest(upsert_latest(None, reports.where(~last)), reports.where(last))
+    return table.select("mmsi", "timestamplast", *[F.col(f"{c}.value").alias(c) for c in ("longitude", "latitude", "name")], "n_reports")
 
 
 VESSEL_LATEST_POSITION_SQL = """

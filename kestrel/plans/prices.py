@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.arrays import columns_to_map, explode_map
 from kestrel.operators.ordering import value_positions
 from kestrel.operators.profiling import approx_quantiles
+from kestrel.operators.relational import join_right
 from kestrel.operators.sequences import in_blocks
 from kestrel.operators.sketches import sketch_quantiles, span_summaries, value_summaries
 from kestrel.runtime import fresh_dir, pinned
@@ -271,3 +272,43 @@ SELECT ticker, exchange, date, period, column_name, n_versions, count(DISTINCT v
        min(value) AS lowest, max(value) AS highest
 FROM u GROUP BY ALL HAVING count(DISTINCT value) + bool_or(value IS NULL)::INT > 1
 """
+
+
+def quote_completeness_report(spark: SparkSession, root: str) -> DataFrame:
+    """For every ticker on every exchange, the trading days without a quote since its first date.
+
+    An exchange trades on the days on which any ticker has a price there. Days are numbered per exchange,
+    so what a ticker has is a list of numbers, no longer than the calendar."""
+    prices = read_table(spark, root, "prices")
+    quoted = prices.where("price IS NOT NULL").select("ticker", "exchange", "date").distinct()
+    calendar = quoted.groupBy("exchange").agg(F.sort_array(F.collect_set("date")).alias("days"))
+    numbers = calendar.select("exchange", F.posexplode("days").alias("day", "date"))
+    present = quoted.join(numbers, ["exchange", "date"]).groupBy("ticker", "exchange").agg(F.sort_array(F.collect_list("day")).alias("present"))
+    pairs = prices.groupBy("ticker", "exchange").agg(F.min("date").alias("first_date")).join(present, ["ticker", "exchange"], "left")
+
+    # pairs on an exchange without a trading day stay, with an empty calendar
+    known = join_right(calendar, pairs, "exchange").withColumns({c: F.coalesce(c, F.array().cast(t)) for c, t in (("days", "array<date>"), ("present", "array<int>"))})
+    first, end = F.size(F.filter("days", lambda d: d < F.col("first_date"))), F.size("days")
+    expected = F.when(end > first, F.sequence(first, end - 1)).otherwise(F.array().cast("array<int>"))
+    missing = known.withColumn("missing", F.array_except(expected, "present"))
+    edges = F.concat(F.array(first - 1), "present", F.array(end))
+    gaps = F.zip_with(F.slice(edges, 2, F.size(edges) - 1), F.slice(edges, 1, F.size(edges) - 1), lambda later, earlier: later - earlier - 1)
+    return missing.select(
+        "ticker", "exchange", "first_date", F.size(expected).cast("bigint").alias("expected_days"), F.size("missing").cast("bigint").alias("missing_days"),
+        F.transform("missing", lambda i: F.get("days", i)).alias("missing_dates"), F.greatest(F.array_max(gaps), F.lit(0)).cast("bigint").alias("longest_gap"),
+    )
+
+
+QUOTE_COMPLETENESS_REPORT_SQL = """
+WITH q AS (SELECT DISTINCT ticker, exchange, date FROM prices WHERE price IS NOT NULL),
+p AS (SELECT ticker, exchange, min(date) AS first_date FROM prices GROUP BY ALL),
+c AS (SELECT exchange, date, row_number() OVER (PARTITION BY exchange ORDER BY date) AS day FROM (SELECT DISTINCT exchange, date FROM q)),
+e AS (SELECT p.ticker, p.exchange, c.date, c.day, q.date IS NULL AS missing
+      FROM p JOIN c ON c.exchange = p.exchange AND c.date >= p.first_date
+      LEFT JOIN q ON q.ticker = p.ticker AND q.exchange = p.exchange AND q.date = c.date),
+m AS (SELECT *, day - row_number() OVER (PARTITION BY ticker, exchange ORDER BY day) AS run FROM e WHERE missing),
+g AS (SELECT ticker, exchange, max(n) AS longest FROM (SELECT ticker, exchange, count(*) AS n FROM m GROUP BY ticker, exchange, run) GROUP BY ALL),
+t AS (SELECT ticker, exchange, count(*) AS expected, count(*) FILTER (missing) AS n_missing, list(date ORDER BY date) FILTER (missing) AS dates FROM e GROUP BY ALL)
+SELECT p.*, coalesce(expected, 0) AS expected_days, coalesce(n_missing, 0) AS missing_days, coalesce(dates, []) AS missing_dates, coalesce(longest, 0) AS longest_gap
+FROM p LEFT JOIN t USING (ticker, exchange) LEFT JOIN g USING (ticker, exchange)
+"""

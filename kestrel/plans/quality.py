@@ -9,22 +9,25 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import format_percent
 from kestrel.operators.profiling import select_numeric
+from kestrel.operators.reshape import count_unique
 from kestrel.sources.tables import SCHEMAS, read_table
 
 
 def column_quality(df: DataFrame, name: str) -> DataFrame:
     """One row per column of ``df``: rows, missing values and their percent, exact distinct
-    values, and mean, least and greatest value of numeric columns. One pass over the table."""
+    values, and mean, least and greatest value of numeric columns. Distinct values are counted
+    column by column, each over a scan of that column alone."""
     numeric = set(select_numeric(df).columns)
 
     def figures(c: str) -> F.Column:
         x = F.col(c).cast("double") if c in numeric else F.lit(None).cast("double")
         return F.struct(
             F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("n_rows"), (F.count(F.lit(1)) - F.count(c)).alias("n_missing"),
-            F.count_distinct(c).alias("n_distinct"), F.avg(x).alias("mean_value"), F.min(x).alias("min_value"), F.max(x).alias("max_value"),
+            F.avg(x).alias("mean_value"), F.min(x).alias("min_value"), F.max(x).alias("max_value"),
         )
 
-    rows = df.agg(F.array(*[figures(c) for c in df.columns]).alias("columns")).select(F.inline("columns"))
+    distinct = count_unique(df).select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_distinct")) for c in df.columns])))
+    rows = df.agg(F.array(*[figures(c) for c in df.columns]).alias("columns")).select(F.inline("columns")).join(distinct, "column_name")
     percent = format_percent(F.try_divide(F.lit(100.0) * F.col("n_missing"), "n_rows"), 0)
     return rows.select(
         F.lit(name).alias("table_name"), "column_name", "n_rows", "n_missing",

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -26,6 +27,10 @@ def duck(sql: str, root: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, np.datetime64):
+        v = pd.Timestamp(v)
     if v is None or v is pd.NaT or (not isinstance(v, (str, bytes, list, tuple)) and pd.isna(v) is True):
         return None
     if hasattr(v, "item") and not isinstance(v, (pd.Timestamp,)):
