@@ -10,12 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.range_joins import join_near
+from kestrel.operators.range_joins import grid_cell, join_near
 from kestrel.runtime import pinned
 
 
 def _cell(column: str, width: int) -> Column:
-    return F.floor(F.col(column) / width).cast("bigint")
+    return grid_cell(F.col(column), width, whole=True)
+
+
+def _near(a: DataFrame, b: DataFrame, radius: int, condition: Column | None = None) -> DataFrame:
+    """Pairs of places (``ax``, ``ay``) and (``bx``, ``by``) within ``radius`` of each other that meet ``condition``."""
+    dx, dy = F.col("ax") - F.col("bx"), F.col("ay") - F.col("by")
+    within = (F.abs(dx) <= radius) & (F.abs(dy) <= radius) & (dx * dx + dy * dy <= radius * radius)
+    within = within if condition is None else condition & within
+    return join_near(a, b, [("ax", "bx", radius), ("ay", "by", radius)], within, cell_width=1)
 
 
 def crowded_cells(places: DataFrame, radius: int, parts: int, total: int) -> DataFrame:
@@ -33,15 +41,10 @@ def dense_places(places: DataFrame, radius: int, parts: int, total: int) -> Data
     cells = crowded_cells(places, radius, parts, total)
     possible = places.withColumns({"cx": _cell("x", radius), "cy": _cell("y", radius)}).join(cells, ["cx", "cy"], "left_semi").select("x", "y")
     a, b = possible.toDF("ax", "ay"), places.select("x", "y", "n").toDF("bx", "by", "n")
-    counts = join_near(a, b, [("ax", "bx", radius), ("ay", "by", radius)], _within(radius)).groupBy("ax", "ay").agg(F.sum("n").alias("near"))
+    counts = _near(a, b, radius).groupBy("ax", "ay").agg(F.sum("n").alias("near"))
     return places.join(counts.where(F.col("near") * parts >= total).select(F.col("ax").alias("x"), F.col("ay").alias("y")), ["x", "y"], "left_semi")
 
 
-def _within(radius: int) -> Column:
-    dx, dy = F.col("ax") - F.col("bx"), F.col("ay") - F.col("by")
-    return (F.abs(dx) <= radius) & (F.abs(dy) <= radius) & (dx * dx + dy * dy <= radius * radius)
-
-
 def linked_groups(links: list[tuple[tuple, tuple]]) -> dict[tuple, int]:
     """A group number for each item, the same for all that are linked directly or by others."""
     group: dict[tuple, tuple] = {}
@@ -64,19 +67,19 @@ def density_clusters(points: DataFrame, key: str, radius: int, parts: int) -> Da
     within ``radius`` of each other share a cluster, as do those linked by a chain of such steps; others have
     none. Columns: ``first`` (least ``key``), ``n_points``, and ``cx`` and ``cy``, the mean of its points.
     """
-    # decimals keep whole numbers of any size exact and their squares within range
-    x, y = (F.col(c).cast("decimal(19,0)").alias(c) for c in "xy")
-    counted = pinned(points.groupBy(x, y).agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("first")), "places")
+    counted = pinned(points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("first")), "places")
     total = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
     dense = pinned(dense_places(counted, radius, parts, total), "dense-places")
 
     # all places of such a cell lie within the radius of each other, so cells stand for their places
     width = max(1, int(radius / 2**0.5))
-    celled = dense.select("x", "y", F.struct(_cell("x", width).alias("x"), _cell("y", width).alias("y")).alias("cell"))
-    a, b = celled.toDF("ax", "ay", "a"), celled.toDF("bx", "by", "b")
-    pairs = join_near(a, b, [("ax", "bx", radius), ("ay", "by", radius)], _within(radius)).select("a", "b").distinct()
+    celled = dense.select("x", "y", _cell("x", width).alias("cell_x"), _cell("y", width).alias("cell_y"))
+    a, b = celled.toDF("ax", "ay", "acx", "acy"), celled.toDF("bx", "by", "bcx", "bcy")
+    apart = (F.col("acx") < F.col("bcx")) | ((F.col("acx") == F.col("bcx")) & (F.col("acy") < F.col("bcy")))
+    pairs = _near(a, b, radius, apart).select("acx", "acy", "bcx", "bcy").distinct()
+    cells = celled.select("cell_x", "cell_y", "cell_x", "cell_y").distinct()
     # about 25 cells for every share of the points, each with about 25 neighbours
-    groups = linked_groups([(tuple(r.a), tuple(r.b)) for r in pairs.collect()])
+    groups = linked_groups([((r[0], r[1]), (r[2], r[3])) for r in cells.union(pairs).collect()])
     numbered = points.sparkSession.createDataFrame([(cx, cy, g) for (cx, cy), g in groups.items()], "cell_x long, cell_y long, cluster int")
     members = dense.withColumns({"cell_x": _cell("x", width), "cell_y": _cell("y", width)}).join(numbered, ["cell_x", "cell_y"])
     means = [(F.sum(F.col(c).cast("double") * F.col("n")) / F.sum("n")).alias(f"c{c}") for c in "xy"]
