@@ -62,7 +62,7 @@ def pattern_spans(text: str) -> list[Span]:
         if domain:
             spans.append((0, start, done := domain.end()))
         at = text.find("@", max(done, at + 1))
-    spans += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [(1, *m.span()) for m in _IP.finditer(text) if all(len(n := p.lstrip("0")) <= 3 and int(n or 0) <= 255 for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 13 and 13 <= len(d := digits_of(m[0])) <= 19 and luhn(d):
             spans.append((2, *m.span()))
@@ -89,8 +89,7 @@ def zones(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
         if i < len(edges) and edges[i][0] <= start:
             at = done = edges[i][1]
             continue
-        low = max(done, start - 32)
-        while start > low and not text[start - 1].isspace():
+        while start > done and not text[start - 1].isspace():
             start -= 1
         gap = _BREAK.search(text, found.end())
         end = min(gap.start() if gap else len(text), edges[i][0] if i < len(edges) else len(text))

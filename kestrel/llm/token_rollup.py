@@ -2,8 +2,9 @@
 
 Totals are sums, so a change to the corpus is a few signed rows: an insert adds a document
 and its tokens, a delete takes them away and a revision does both. Each batch is aggregated
-and appended as one small table. A batch that is delivered again adds another attempt, and
-only the first attempt of a batch counts, so commits can be repeated at any time.
+and appended as one small table, then marked as complete. Rows of an attempt that stopped halfway
+have no mark and don't count. A batch that is delivered again adds another attempt, and only the
+first complete attempt of a batch counts, so commits can be repeated at any time.
 """
 
 from __future__ import annotations
@@ -86,18 +87,21 @@ def commit_batch(deltas: DataFrame, path: str, batch: str) -> None:
     """Append a batch of signed rows to the rollup at ``path``; repeating it changes nothing.
 
     Rows are summed before the shuffle, so a source with most documents costs no more than
-    another. The attempt appears in one step when Spark commits the write.
+    another. The attempt counts from the moment its mark, a single row, is in place.
     """
     summed = deltas.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
     attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
-    summed.withColumns({"batch": F.lit(batch), "attempt": F.lit(attempt)}).write.mode("append").parquet(path)
+    names = {"batch": F.lit(batch), "attempt": F.lit(attempt)}
+    summed.withColumns(names).write.mode("append").parquet(f"{path}/deltas")
+    deltas.sparkSession.range(1, numPartitions=1).select(*[v.alias(c) for c, v in names.items()]).write.mode("append").parquet(f"{path}/complete")
 
 
 def totals(spark: SparkSession, path: str) -> DataFrame:
     """Current totals: ``documents`` and ``tokens`` by source, language and tokenizer; a
     combination without documents left has no row. Null sources and languages are groups too."""
-    deltas = spark.read.schema(DELTAS).parquet(path)
-    first = deltas.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    deltas = spark.read.schema(DELTAS).parquet(f"{path}/deltas")
+    complete = spark.read.schema("batch string, attempt string").parquet(f"{path}/complete")
+    first = complete.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     valid = deltas.join(first, ["batch", "attempt"])
     summed = valid.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
     return summed.where("documents <> 0 OR tokens <> 0")

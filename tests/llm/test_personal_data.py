@@ -27,6 +27,13 @@ def test_patterns_without_shortcuts_find_the_same():
     assert pd.pattern_spans("a" * 300_000 + "1" * 300_000) == []
 
 
+def test_long_runs_of_zeros_and_long_words():
+    zeros = "0" * 5000
+    assert pd.pattern_spans(f"{zeros}.1.1.{zeros}7") == [(1, 0, 10_006)]
+    assert pd.pattern_spans(f"{zeros}256.1.1.1") == []
+    assert [*pd.zones("to " + "a" * 90 + "1 b", [])] == [(3, 94)]
+
+
 @pytest.fixture(scope="module")
 def weights(spark, tables):
     return pd.train_field(spark.read.parquet(os.path.join(tables, "sf0.01", "documents.parquet")))

@@ -18,6 +18,16 @@ def test_deltas_equal_a_recount(spark, tmp_path):
     assert {tuple(r) for r in tr.totals(spark, path).collect()} == {("a", "en", "v1", 1, 7), ("a", "de", "v1", 1, 6), (None, "de", "v1", 1, 0)}
 
 
+def test_an_attempt_that_stopped_halfway_does_not_count(spark, tmp_path):
+    path = str(tmp_path / "rollup")
+    rows = spark.createDataFrame([(f"s{i}", "en", "v1", i) for i in range(40)], COUNTS)
+    # what an earlier attempt left behind: some of its rows and no mark
+    partial = tr.inserts(rows.where("tokens < 20")).selectExpr("*", "'1' AS batch", "'0' AS attempt")
+    partial.write.parquet(f"{path}/deltas")
+    tr.commit_batch(tr.inserts(rows), path, "1")
+    assert tr.totals(spark, path).count() == 40
+
+
 def test_long_texts_are_counted_as_a_whole(spark):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     text = ("It's  a test,\n  of   parts. " * 9000) + "x" * 1000
