@@ -12,6 +12,9 @@ from kestrel.operators.profiling import select_numeric
 from kestrel.operators.reshape import count_unique
 from kestrel.sources.tables import SCHEMAS, read_table
 
+#: Tables in the report. Vessel tracks are left out: they are a sensor feed whose gaps are known.
+TABLES = ["installs", "apps", "mail_lines", "point_lines", "prices", "positions", "activity", "credit", "recalls", "games", "reviews", "ad_spend"]
+
 
 def column_quality(df: DataFrame, name: str) -> DataFrame:
     """One row per column of ``df``: rows, missing values and their percent, exact distinct
@@ -36,8 +39,8 @@ def column_quality(df: DataFrame, name: str) -> DataFrame:
 
 
 def table_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Quality figures of every column of every raw table."""
-    return reduce(DataFrame.unionAll, [column_quality(read_table(spark, root, name), name) for name in SCHEMAS])
+    """Quality figures of every column of the tables in ``TABLES``."""
+    return reduce(DataFrame.unionAll, [column_quality(read_table(spark, root, name), name) for name in TABLES])
 
 
 def _column_sql(table: str, column: str, kind: str) -> str:
@@ -50,5 +53,5 @@ FROM {table}"""
 
 
 TABLE_QUALITY_REPORT_SQL = " UNION ALL ".join(
-    _column_sql(table, *field.split()) for table, schema in SCHEMAS.items() for field in schema.split(", ")
+    _column_sql(table, *field.split()) for table in TABLES for field in SCHEMAS[table].split(", ")
 )

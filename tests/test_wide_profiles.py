@@ -1,12 +1,14 @@
 """Profiles of data whose columns or fields are many or unknown."""
 
 import json
+import os
 from collections import Counter
 
 import numpy as np
 
 from kestrel.functions.json import json_inventory
 from kestrel.operators.correlation import column_correlations, plain_matrix
+from kestrel.plans.quality import table_quality_report
 
 
 def plain_inventory(texts):
@@ -55,3 +57,9 @@ def test_correlations_of_many_columns(spark):
     for (a, b), value in got.items():
         assert value is None if 7 in (a, b) else abs(value - want[a, b]) < 1e-9
     assert {r.correlation for r in column_correlations(df.limit(0), 60, plain_matrix(columns)).collect()} == {None}
+
+
+def test_quality_report_covers_twelve_tables(spark, tables):
+    report = table_quality_report(spark, os.path.join(tables, "sf0.001")).select("table_name", "column_name").collect()
+    assert len({r.table_name for r in report}) == 12 and "vessel_tracks" not in {r.table_name for r in report}
+    assert len(report) == len(set(report)) == 72
