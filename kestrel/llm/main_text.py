@@ -23,24 +23,26 @@ from kestrel.sources.tables import read_table
 
 #: Elements whose content is never part of an article.
 SKIPPED = frozenset(
-    "head title style script noscript template nav header footer aside form button select option textarea "
+    "head title style script noscript template nav header footer aside button select option textarea "
     "input iframe object embed svg canvas audio video map dialog menu".split()
 )
 #: Words in the id, class or role of an element that mark it as something else than the article.
 UNLIKELY = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer"
-    r"|header|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|share|sharing|sidebar|social"
+    r"|header|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|share(?![\s_-]*price)|sharing|sidebar|social"
     r"|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: Where a word begins within a name like ``adBox``.
+CAPITAL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 #: Names that say what an element has around or beside it, or that it heads an article.
 HARMLESS = re.compile(r"(?<![^\s_-])(?:(?:has|with|without|no)[_-]\S*|(?:entry|post|article|story|content)[_-]+header(?!\S))", re.IGNORECASE)
 HEADER = re.compile(r"(?<![^\s_-])header(?![^\s_-])", re.IGNORECASE)
 #: Names of texts beside the article, which may be longer than it.
-BESIDE = re.compile(r"(?<![^\s_-])(?:comments?|disqus|related|cookies?|consent)(?![^\s_-])", re.IGNORECASE)
+BESIDE = re.compile(r"(?<![^\s_-])(?:comments?|disqus|related|replies|cookies?|consent)(?![^\s_-])", re.IGNORECASE)
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
-    "address article blockquote body br caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
+    "address article blockquote body br caption center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 "
     "hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements within a line of text.
@@ -76,11 +78,12 @@ class Node:
         within = parent is not None and parent.inner
         self.inner = within or body
         self.linked = tag == "a" or parent is not None and parent.linked
-        marks = HARMLESS.sub(" ", marks)
+        marks = HARMLESS.sub(" ", CAPITAL.sub("-", marks))
         if within:
             marks = HEADER.sub("", marks)
         named = not body and tag not in ("html", "body")
-        self.unlikely = named and bool(UNLIKELY.search(marks))
+        # some pages are one form, so a form may hold the article
+        self.unlikely = named and (tag == "form" or bool(UNLIKELY.search(marks)))
         self.beside = self.unlikely and bool(BESIDE.search(marks)) or parent is not None and parent.beside
         own_header = tag == "header" and within
         self.dropped = parent is not None and parent.dropped or tag in SKIPPED and not own_header or named and hidden

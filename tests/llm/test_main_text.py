@@ -71,3 +71,13 @@ def test_articles_of_the_tables_are_whole(spark, tables):
         article = re.sub(r"<[^>]*$", "", article)
         blocks = [" ".join(html.unescape(re.sub("<[^>]+>", "", b)).split()) for b in re.split(r"</?(?:p|h1|br)\b[^>]*>", article)]
         assert row.text == "\n".join(filter(None, blocks)), row.page_id
+
+
+def test_pages_inside_a_form_and_names_in_one_word():
+    body = "This long paragraph of an article has commas, and words, that go on for quite a while. " * 5
+    wrapped = f"<body><form id='page'><div class='menu'>Home</div><div><p>{body}</p><p>{body}</p></div><input value='1'></form></body>"
+    assert main_text(wrapped) == "\n".join([body.strip()] * 2)
+    beside = "<div class='adBox'>Buy now</div><form><label>Your mail</label><p>Sign up here</p></form>"
+    comments = "<div class='commentList'><p>Nice one</p></div><div class='replies'><p>No, it is not</p></div>"
+    page = f"<article><p>{body}</p><p class='share-price'>It fell by 3 percent.</p>{beside}{comments}</article>"
+    assert main_text(page) == f"{body.strip()}\nIt fell by 3 percent."
