@@ -31,12 +31,15 @@ SHINGLE = 5
 #: Signature bits of sets of up to half as many elements; each doubling of the size doubles them.
 SIGNATURE_BITS = 512
 #: A shingle in this many texts moves behind the others in the common order ...
-FREQUENT = 32
+FREQUENT = 8
 #: ... if it is among this many most frequent ones (8 MB to broadcast). The order decides
 #: only how many sets meet, never which links are found.
 MOST_FREQUENT = 1_000_000
 #: Texts to compare exactly are picked by a broadcast of up to this many ids (about 50 MB), else by a shuffle join.
 BROADCAST_ROWS = 1_000_000
+#: Shingles with hashes below this are counted in full, of the others only those that a task meets
+#: again. Tiles are the smallest quarter of a text's hashes, or somewhat more if some are frequent.
+COUNTED_BELOW = np.uint64(2 * (1 << 64) // 5)
 #: Shingles that a task counts at once.
 COUNTED_AT_ONCE = 2_000_000
 
@@ -66,12 +69,13 @@ def room_for_overlap(a: str, b: str) -> Column:
     return 7 * F.least(f"{a}.room", f"{b}.room") >= 3 * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
-def _count_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that several texts of a task share; one seen once there adds nothing that matters."""
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of a task each shingle occurs that may become a tile."""
 
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
         found, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
+        keep = (n > 1) | (found < COUNTED_BELOW)
+        return pa.RecordBatch.from_arrays([pa.array(found[keep].view(np.int64)), pa.array(n[keep])], ["shingle", "n"])
 
     held, size = [], 0
     for batch in batches:
@@ -87,8 +91,8 @@ def _count_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def frequent_shingles(texts: DataFrame) -> np.ndarray:
     """The most frequent shingles of all texts, sorted: at most ``MOST_FREQUENT``."""
-    counts = texts.select("text").mapInArrow(_count_repeated, "shingle long, n long")
-    top = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
+    counts = texts.select("text").mapInArrow(_count_shingles, "shingle long, n long")
+    top = pinned(counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT), "frequent-shingles")
     found = top.orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).select("shingle").toPandas()
     return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
 
@@ -271,9 +275,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def _shared_tiles(rows: DataFrame) -> DataFrame:
-    """Rows of the tiles in which several sets meet, with the tile's number of sets."""
-    shared = rows.groupBy("tile").agg(F.count("*").alias("members")).where("members > 1")
-    return rows.join(shared, "tile")
+    """Rows of the tiles in which several sets meet, with the tile's number of ``members``.
+
+    The shingles of a passage are tiles of exactly the same sets. Only the first of them in the
+    common order stays, which leaves most room for an overlap; ``weight`` is how many it stands for.
+    """
+    who = [F.bit_xor(F.xxhash64("set_id", F.lit(seed))).alias(f"who_{seed}") for seed in (0, 1)]
+    shared = rows.groupBy("tile").agg(F.count("*").alias("members"), F.max("room").alias("room"), *who).where("members > 1")
+    first = shared.groupBy("members", "who_0", "who_1").agg(F.max_by("tile", "room").alias("tile"), F.count("*").alias("weight"))
+    return rows.join(first.select("tile", "members", "weight"), "tile")
 
 
 def _unsettled(tiles: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -292,9 +302,9 @@ def _partners(tiles: DataFrame) -> DataFrame:
     A tile's leader is the set that meets most others over all its tiles. In a group of edited
     copies that is the text nearest to the original, to which the others are linked.
     """
-    met = tiles.groupBy("set_id").agg(F.sum("members").alias("met"))
+    met = tiles.groupBy("set_id").agg(F.sum(F.col("members") * F.col("weight")).alias("met"))
     leaders = tiles.join(met, "set_id").groupBy("tile").agg(F.max_by("set_id", F.struct("met", "set_id")).alias("leader"))
-    led = tiles.join(leaders, "tile").where("set_id <> leader").groupBy("set_id", "leader").count()
+    led = tiles.join(leaders, "tile").where("set_id <> leader").groupBy("set_id", "leader").agg(F.sum("weight").alias("count"))
     best = led.groupBy("set_id").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
     return best.select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct()
 
