@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.texts import texts_of
+from kestrel.runtime import pinned
 from kestrel.sources.tables import read_table
 
 #: Consecutive words that make a passage.
@@ -23,6 +24,8 @@ GRAM = 7
 SPAN = WINDOW - GRAM + 1
 #: A document is contaminated from this share of hit words on (1 in 20).
 SHARE = 20
+#: Documents with a fingerprint hit are marked in this many buckets, which bounds what is broadcast.
+HIT_BUCKETS = 1_000_000
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: All ASCII characters but digits and letters.
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -101,6 +104,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item", "shifts")).alias("found"))
         .withColumnRenamed("doc_id", "found_id")
     )
+    found = pinned(found, "benchmark-fingerprints")
+    bucket = lambda key: F.pmod(F.xxhash64(key), F.lit(HIT_BUCKETS))
+    marked = texts.join(F.broadcast(found.select(bucket("found_id").alias("hit")).distinct()), bucket("doc_id") == F.col("hit"), "left")
+    # words are needed, and shuffled, only where a passage may have to be extended
+    texts = marked.select("doc_id", F.size("words").cast("long").alias("n_words"), F.when(F.col("hit").isNotNull(), F.col("words")).alias("words"))
     extended = F.transform(
         F.coalesce("found", F.array()),
         lambda m: F.struct(
@@ -112,7 +120,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     covered = F.flatten(F.transform("hits", lambda m: F.flatten(F.transform(m.at, lambda s: F.sequence(s, s + m.window - 1)))))
     return (
         texts.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
-        .select("doc_id", F.size("words").cast("long").alias("n_words"), F.filter(extended, lambda m: F.size(m.at) > 0).alias("hits"))
+        .select("doc_id", "n_words", F.filter(extended, lambda m: F.size(m.at) > 0).alias("hits"))
         .select(
             "doc_id", "n_words",
             F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
