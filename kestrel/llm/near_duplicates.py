@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.texts import mix, texts_of, word_hashes
-from kestrel.runtime import pinned
+from kestrel.runtime import arrow_batches, pinned
 from kestrel.sources.tables import read_table
 
 SHINGLE = 5
@@ -40,6 +40,8 @@ BROADCAST_ROWS = 1_000_000
 #: Shingles with hashes below this are counted in full, of the others only those that a task meets
 #: again. Tiles are the smallest quarter of a text's hashes, or somewhat more if some are frequent.
 COUNTED_BELOW = np.uint64(2 * (1 << 64) // 5)
+#: Texts, or pairs of their shingle sets, that a Python worker gets at once: a few MB.
+BATCH_ROWS = 1000
 #: Shingles that a task counts at once.
 COUNTED_AT_ONCE = 2_000_000
 
@@ -73,7 +75,9 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """In how many texts of a task each shingle occurs that may become a tile."""
 
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate(held), return_counts=True)
+        found = np.concatenate(held)
+        held.clear()
+        found, n = np.unique(found, return_counts=True)
         keep = (n > 1) | (found < COUNTED_BELOW)
         return pa.RecordBatch.from_arrays([pa.array(found[keep].view(np.int64)), pa.array(n[keep])], ["shingle", "n"])
 
@@ -84,7 +88,7 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             size += len(held[-1])
             if size > COUNTED_AT_ONCE:
                 yield counted(held)
-                held, size = [], 0
+                size = 0
     if held:
         yield counted(held)
 
@@ -241,7 +245,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ones included, are linked with nothing. Repeated rows are copies of each other. A null
     ``doc_id`` is never the smallest unless the group has no other.
     """
-    texts = texts_of(docs)
+    with arrow_batches(docs.sparkSession, BATCH_ROWS):
+        return _groups(texts_of(docs))
+
+
+def _groups(texts: DataFrame) -> DataFrame:
+    """``near_duplicate_groups`` of texts without nulls."""
     sets = pinned(shingle_sets(texts), "shingle-sets")
     members = pinned(sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set-members")
     known = sets.where("set_id IS NOT NULL")

@@ -56,6 +56,22 @@ def test_empty_table(spark):
     assert result(spark.createDataFrame([], "doc_id long, text string")) == []
 
 
+def test_python_gets_few_long_texts_at_once(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BATCH_ROWS", 7)
+    count = nd._count_shingles
+
+    def checked(batches):
+        for batch in batches:
+            assert batch.num_rows <= 7
+            yield from count(iter([batch]))
+
+    monkeypatch.setattr(nd, "_count_shingles", checked)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat('made up text ', id div 2) AS text").coalesce(1)
+    assert result(docs) == [(i, 1, i - i % 2) for i in range(40)]
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_tables_equal_brute_force(spark, tables):
     docs = spark.read.parquet(os.path.join(tables, "sf0.01", "documents.parquet"))
     assert result(docs) == brute_force([(r.doc_id, r.text) for r in docs.collect()])
