@@ -25,7 +25,7 @@ import regex
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.llm.texts import texts_of
+from kestrel.llm.texts import held, in_slices, texts_of
 from kestrel.sources.tables import read_table
 
 #: Words whose encodings a process remembers before it starts afresh.
@@ -222,13 +222,8 @@ class _Remembered(dict):
         return found
 
 
-_open: dict[str, _Remembered] = {}
-
-
 def _remembered(path: str) -> _Remembered:
-    if path not in _open:
-        _open[path] = _Remembered(BytePairCodec(path))
-    return _open[path]
+    return _Remembered(BytePairCodec(path))
 
 
 def encoded_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -272,8 +267,8 @@ def _map_texts(docs: DataFrame, tokenizer: str, columns: str, finish) -> DataFra
                 lead = " "
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _remembered(tokenizer)
-        for batch in batches:
+        words = held(_remembered, tokenizer)
+        for batch in in_slices(batches):
             rows = [finish(parts(t.as_py(), words)) for t in batch.column("text")]
             names = [c.split()[0] for c in columns.split(",")]
             values = [pa.array(v) for v in zip(*rows)] if rows else []

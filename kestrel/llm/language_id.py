@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.texts import fold, texts_of
+from kestrel.llm.texts import fold, release, texts_of
 from kestrel.sources.tables import read_table
 
 BUCKETS = 1 << 16
@@ -72,6 +72,7 @@ def _blocks(texts: list[str]) -> Iterator[tuple[list[int], str, np.ndarray]]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release()
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         texts, langs = batch.column("text").to_pylist(), batch.column("lang").to_pylist()
@@ -131,6 +132,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         model = shared.value
         for batch in batches:
             texts = batch.column("text").to_pylist()

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.texts import mix, texts_of, word_hashes
+from kestrel.llm.texts import mix, release, texts_of, word_hashes
 from kestrel.runtime import arrow_batches, pinned
 from kestrel.sources.tables import read_table
 
@@ -81,6 +81,7 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         keep = (n > 1) | (found < COUNTED_BELOW)
         return pa.RecordBatch.from_arrays([pa.array(found[keep].view(np.int64)), pa.array(n[keep])], ["shingle", "n"])
 
+    release()
     held, size = [], 0
     for batch in batches:
         for text in batch.column("text"):
@@ -114,6 +115,7 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(frequent_shingles(texts))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         frequent = shared.value
         for batch in batches:
             sizes, ids, signatures, tiles = [], [], [], []

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.texts import texts_of
+from kestrel.llm.texts import in_slices, release, texts_of
 from kestrel.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -282,8 +282,9 @@ def find_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     named = lambda spans: [{"kind": KINDS[k], "start": a, "end": b} for k, a, b in spans]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         weights = shared.value
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = batch.column("text").to_pylist()
             found = [all_spans(t, weights) for t in texts]
             yield pa.RecordBatch.from_arrays(
@@ -307,8 +308,9 @@ def masked_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     at = docs.columns.index("text")
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         weights = shared.value
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = [t and masked(t, all_spans(t, weights)[1]) for t in batch.column(at).to_pylist()]
             yield batch.set_column(at, "text", pa.array(texts, pa.string()))
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Texts are hashed in pieces of about this many bytes, so a huge document needs no more memory.
 PIECE_BYTES = 1 << 20
 _SPACE = b" \t\n\r\x0b\x0c"
+#: Texts that a Python worker turns into results at once: a few MB.
+SLICE_ROWS = 500
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -19,6 +23,31 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most ``rows`` rows, so that only their results are held at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+_held: dict[tuple, Any] = {}
+
+
+def held(make: Callable[[str], Any], path: str) -> Any:
+    """``make(path)``, kept by this process for its next tasks until ``release`` or another call of
+    this function asks for something else."""
+    if (make, path) not in _held:
+        release()
+        _held[make, path] = make(path)
+    return _held[make, path]
+
+
+def release() -> None:
+    """Let go of what ``held`` keeps. Python workers outlive a job, so steps that need memory of their own
+    begin with this."""
+    _held.clear()
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """The document's fold: CRC-32 of its id as text, modulo ``folds`` (a null id counts as '')."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds

@@ -1,10 +1,14 @@
+import gc
 import hashlib
 import os
 import random
+import weakref
 
+import pyarrow as pa
 import pytest
 
-from kestrel.llm import bpe
+from kestrel.llm import bpe, near_duplicates
+from kestrel.llm.texts import held, in_slices
 
 tokenizers = pytest.importorskip("tokenizers")
 
@@ -73,3 +77,19 @@ def test_odd_rows(spark, codec):
     assert sorted(map(str, got)) == sorted(map(str, [*(type(got[0])(doc_id=i, ids="", decoded="") for i in (1, 2, 2, 3)), type(got[0])(doc_id=None, ids=f"{hello} {hello}", decoded="hello</w> hello</w>")]))
     assert {r.n_tokens for r in bpe.round_trips(docs, bpe.tokenizer_file("word_bpe_49k.json")).collect()} == {0, 2}
     assert bpe.round_trips(docs.limit(0), bpe.tokenizer_file("word_bpe_49k.json")).count() == 0
+
+
+def test_other_steps_free_the_tokenizer():
+    """Python workers go on from one step to the next, so what they keep adds up."""
+    texts = pa.RecordBatch.from_pydict({"text": ["one two three four five six"]})
+    words = weakref.ref(held(bpe._remembered, bpe.tokenizer_file("word_bpe_49k.json")))
+    assert words() is held(bpe._remembered, bpe.tokenizer_file("word_bpe_49k.json"))
+    assert sum(b.num_rows for b in near_duplicates._count_shingles(iter([texts]))) <= 2
+    gc.collect()
+    assert words() is None
+
+
+def test_texts_are_encoded_in_slices():
+    batch = pa.RecordBatch.from_pydict({"text": [*"abcde"]})
+    parts = [*in_slices(iter([batch, batch.slice(0, 0)]), 2)]
+    assert [p.column("text").to_pylist() for p in parts] == [["a", "b"], ["c", "d"], ["e"]]
